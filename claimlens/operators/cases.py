@@ -124,16 +124,19 @@ def outcome_struct(
     )
 
 
-def with_outcome(rows: DataFrame, coverage: DataFrame, **options) -> DataFrame:
+def with_outcome(rows: DataFrame, coverage: DataFrame, keep_unknown: bool = False, **options) -> DataFrame:
     """Add ``outcome`` and ``reason`` to rows with a known (or null) status.
 
     ``rows`` must carry state_name, case_status and the three amounts with NaN as null;
     ``coverage`` is :func:`state_amount_coverage` of the whole table. Rows whose status
-    is outside the vocabulary are not decidable and are removed; report them with
+    is outside the vocabulary are not decidable: they are removed, or with
+    ``keep_unknown`` kept with a null outcome and reason. Report them with
     :func:`unknown_status_rows`.
     """
-    joined = rows.filter(known_status(F.col("case_status"))).join(coverage, "state_name", "left")
-    decided = joined.withColumn("_o", outcome_struct(F.col("state_provides_amounts"), **options))
+    known = known_status(F.col("case_status"))
+    base = rows if keep_unknown else rows.filter(known)
+    joined = base.join(coverage, "state_name", "left")
+    decided = joined.withColumn("_o", F.when(known, outcome_struct(F.col("state_provides_amounts"), **options)))
     return decided.withColumn("outcome", F.col("_o.outcome")).withColumn("reason", F.col("_o.reason")).drop(
         "_o", "state_provides_amounts"
     )
@@ -144,9 +147,10 @@ def unknown_status_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(~known_status(F.col("case_status")))
 
 
-def decided_cases(records: DataFrame, **options) -> DataFrame:
-    """The case view with outcome and reason (cases with an unknown status removed)."""
-    return with_outcome(case_view(records), state_amount_coverage(records), **options)
+def decided_cases(records: DataFrame, keep_unknown: bool = False, **options) -> DataFrame:
+    """The case view with outcome and reason (cases with an unknown status removed, or
+    kept undecided with ``keep_unknown``)."""
+    return with_outcome(case_view(records), state_amount_coverage(records), keep_unknown, **options)
 
 
 def won_cases(records: DataFrame) -> DataFrame:

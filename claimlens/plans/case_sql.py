@@ -12,6 +12,32 @@ _INCOMPLETE = "'open','dismissed','withdrawn','pending appeal','overturned','amo
 _FINAL = "'pending enforcement','affirmed','claimant_won','paid'"
 _ALL_STATUSES = _INCOMPLETE + "," + _FINAL + ",'closed'"
 
+# The outcome rule over a row with state_name, case_status, the three amounts and the
+# state's coverage flag ``provides``.
+OUTCOME_SQL = f"""CASE
+      WHEN state_name = 'Texas' THEN true
+      WHEN case_status IN ({_INCOMPLETE}) THEN false
+      WHEN case_status IN ({_FINAL}) THEN true
+      WHEN amount_paid IS NOT NULL THEN true
+      WHEN amount_claimed IS NULL AND amount_assessed IS NULL AND amount_paid IS NULL THEN false
+      WHEN amount_assessed > 0 THEN true
+      WHEN amount_assessed IS NOT NULL THEN false
+      WHEN coalesce(provides, false) THEN false
+      ELSE NULL
+    END"""
+REASON_SQL = f"""CASE
+      WHEN state_name = 'Texas' THEN 'state only provided closed cases'
+      WHEN case_status IN ({_INCOMPLETE}) THEN 'has open or incomplete case status'
+      WHEN case_status IN ({_FINAL}) THEN 'has final case status'
+      WHEN amount_paid IS NOT NULL THEN 'has amount paid'
+      WHEN amount_claimed IS NULL AND amount_assessed IS NULL AND amount_paid IS NULL THEN 'has no amount values'
+      WHEN amount_assessed > 0 THEN 'has assessed amount greater than 0'
+      WHEN amount_assessed IS NOT NULL THEN 'has assessed amount less than or equal to 0'
+      WHEN coalesce(provides, false) THEN 'has no assessed amount, but state provided assessed amount'
+      ELSE 'closed case with no assessed amount and no paid amount in a state that provided neither'
+    END"""
+KNOWN_STATUS_SQL = f"(case_status IS NULL OR case_status IN ({_ALL_STATUSES}))"
+
 # vr: records with NaN amounts as null; cv: one row per case; cov: per-state amount
 # coverage; dec: decided cases (known statuses only) with outcome and reason.
 CASES_CTE = f"""
@@ -33,31 +59,9 @@ cov AS (
   FROM vr GROUP BY state_name
 ),
 dec AS (
-  SELECT cv.*,
-    CASE
-      WHEN cv.state_name = 'Texas' THEN true
-      WHEN case_status IN ({_INCOMPLETE}) THEN false
-      WHEN case_status IN ({_FINAL}) THEN true
-      WHEN amount_paid IS NOT NULL THEN true
-      WHEN amount_claimed IS NULL AND amount_assessed IS NULL AND amount_paid IS NULL THEN false
-      WHEN amount_assessed > 0 THEN true
-      WHEN amount_assessed IS NOT NULL THEN false
-      WHEN coalesce(cov.provides, false) THEN false
-      ELSE NULL
-    END AS outcome,
-    CASE
-      WHEN cv.state_name = 'Texas' THEN 'state only provided closed cases'
-      WHEN case_status IN ({_INCOMPLETE}) THEN 'has open or incomplete case status'
-      WHEN case_status IN ({_FINAL}) THEN 'has final case status'
-      WHEN amount_paid IS NOT NULL THEN 'has amount paid'
-      WHEN amount_claimed IS NULL AND amount_assessed IS NULL AND amount_paid IS NULL THEN 'has no amount values'
-      WHEN amount_assessed > 0 THEN 'has assessed amount greater than 0'
-      WHEN amount_assessed IS NOT NULL THEN 'has assessed amount less than or equal to 0'
-      WHEN coalesce(cov.provides, false) THEN 'has no assessed amount, but state provided assessed amount'
-      ELSE 'closed case with no assessed amount and no paid amount in a state that provided neither'
-    END AS reason
-  FROM cv LEFT JOIN cov ON cv.state_name = cov.state_name
-  WHERE case_status IS NULL OR case_status IN ({_ALL_STATUSES})
+  SELECT cv.*, {OUTCOME_SQL} AS outcome, {REASON_SQL} AS reason
+  FROM cv LEFT JOIN cov USING (state_name)
+  WHERE {KNOWN_STATUS_SQL}
 )
 """
 

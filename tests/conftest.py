@@ -42,6 +42,13 @@ def duck(root: str, sql: str):
 def _norm(v):
     if v is None:
         return None
+    try:
+        import pandas as pd
+
+        if v is pd.NaT:
+            return None
+    except ImportError:
+        pass
     if isinstance(v, float):
         if math.isnan(v):
             return None
