@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from claimlens.functions.common import col_of, strip_space
@@ -73,7 +74,7 @@ def collapse_paid_flag(c) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit("No")).when(c == "N/A", F.lit(None)).otherwise(c)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfkc(values: pd.Series) -> pd.Series:
     """Unicode NFKC normal form; Spark has no built-in for it, so it runs Arrow-batched."""
     return values.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
