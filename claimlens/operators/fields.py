@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.amounts import parse_amount
 from claimlens.functions.dates import date_from_parts, parse_date
 from claimlens.functions.text import parse_flag
+from claimlens.operators.ordered import join_null_safe
 
 # Roles that occur at most once per sheet layout.
 SINGLE_ROLES = [
@@ -34,26 +35,23 @@ def layouts(feed_columns: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("dest_column", "source_header"))).alias("dest_header")
     )
     keys = named.select("feed", "sheet").distinct()
-    return (
-        keys.join(r, ["feed", "sheet"], "left")
-        .join(d, ["feed", "sheet"], "left")
-        .select(
-            "feed",
-            F.col("sheet").alias("layout_sheet"),
-            F.coalesce("role_header", F.create_map().cast("map<string,string>")).alias("role_header"),
-            F.coalesce("dest_header", F.create_map().cast("map<string,string>")).alias("dest_header"),
-        )
+    joined = join_null_safe(join_null_safe(keys, r, ["feed", "sheet"]), d, ["feed", "sheet"])
+    return joined.select(
+        "feed",
+        F.col("sheet").alias("layout_sheet"),
+        F.coalesce("role_header", F.create_map().cast("map<string,string>")).alias("role_header"),
+        F.coalesce("dest_header", F.create_map().cast("map<string,string>")).alias("dest_header"),
     )
 
 
 def with_layout(records: DataFrame, feed_columns: DataFrame) -> DataFrame:
     """Attach the layout of each record's feed and sheet (a sheet-less layout applies to
     every sheet of the feed)."""
-    lay = F.broadcast(layouts(feed_columns))
-    cond = (records["feed"] == lay["feed"]) & (
-        lay["layout_sheet"].isNull() | (lay["layout_sheet"] == records["src_sheet"])
+    lay = F.broadcast(layouts(feed_columns).withColumnRenamed("feed", "_lay_feed"))
+    cond = (F.col("feed") == F.col("_lay_feed")) & (
+        F.col("layout_sheet").isNull() | (F.col("layout_sheet") == F.col("src_sheet"))
     )
-    return records.join(lay, cond, "inner").drop(lay["feed"])
+    return records.join(lay, cond, "inner").drop("_lay_feed")
 
 
 def header_of_role(role: str) -> Column:
@@ -85,11 +83,10 @@ def column_cells(records: DataFrame, feed_columns: DataFrame, keep: Column) -> D
     """One row per (record, feed_columns row selected by ``keep``) with that column's
     source_header, dest_column, role and raw value."""
     fc = feed_columns.filter(keep & F.col("source_header").isNotNull()).select(
-        "feed", F.col("sheet").alias("fc_sheet"), "source_header", "dest_column", "role", "position"
+        F.col("feed").alias("_fc_feed"), F.col("sheet").alias("fc_sheet"), "source_header", "dest_column", "role", "position"
     )
-    fc = F.broadcast(fc)
-    cond = (records["feed"] == fc["feed"]) & (fc["fc_sheet"].isNull() | (fc["fc_sheet"] == records["src_sheet"]))
-    j = records.join(fc, cond, "inner").drop(fc["feed"])
+    cond = (F.col("feed") == F.col("_fc_feed")) & (F.col("fc_sheet").isNull() | (F.col("fc_sheet") == F.col("src_sheet")))
+    j = records.join(F.broadcast(fc), cond, "inner").drop("_fc_feed")
     return j.withColumn("raw", F.col("record")[F.col("source_header")])
 
 

@@ -25,6 +25,7 @@ from claimlens.functions.text import (
 )
 from claimlens.operators import fields, fill, lines, recode, sheets
 from claimlens.operators.lines import CELLS, LINE, SHEET
+from claimlens.operators.ordered import join_null_safe
 from claimlens.session import work_dir
 from claimlens.tables import read_table
 
@@ -298,9 +299,9 @@ def rollup_claims_query(spark: SparkSession, root: str) -> DataFrame:
     t = ExportTables(spark, root)
     filled = grouped_filled(t)
     layout = lines.classify_layout(t.lines, t.specs).select(*LINE, "_repeated_header", "_furniture")
-    flagged = filled.join(layout, LINE, "left")
+    flagged = join_null_safe(filled, layout, LINE)
     raw = t.lines.select(*LINE, lines.is_blank().alias("_blank"))
-    kept = flagged.join(raw, LINE, "left").filter(~F.col("_blank") & ~F.col("_repeated_header") & ~F.col("_furniture"))
+    kept = join_null_safe(flagged, raw, LINE).filter(~F.col("_blank") & ~F.col("_repeated_header") & ~F.col("_furniture"))
     amounts = (
         t.columns.filter(F.col("dest_column").isin("amount_claimed", "amount_assessed", "amount_paid"))
         .select("feed", "source_header", "dest_column")
