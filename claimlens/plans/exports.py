@@ -740,7 +740,6 @@ sv AS (
     max(raw) FILTER (WHERE role = 'case_key') AS case_key,
     max(raw) FILTER (WHERE role = 'value' AND dest_column = 'employer_name') AS employer,
     max(raw) FILTER (WHERE role = 'value' AND dest_column = 'date_opened') AS opened_text,
-    max(raw) FILTER (WHERE source_header = 'Description') AS description,
     max(raw) FILTER (WHERE role = 'value' AND dest_column = 'amount_assessed') AS assessed_text,
     max(raw) FILTER (WHERE role = 'value' AND dest_column = 'amount_paid') AS paid_text
   FROM cc GROUP BY src_file, src_sheet, src_row, feed
@@ -767,8 +766,10 @@ WHERE c.feed = 'utah' AND c.src_sheet = 'Claims'
 
 JOIN_FIRST_MATCH_SQL = _SHEET_VALUES + """,
 firsts AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_key ORDER BY src_file, src_row) AS rn
-                 FROM sv WHERE feed = 'utah' AND src_sheet = 'Openings' AND case_key IS NOT NULL) WHERE rn = 1
+  SELECT f.*, d.cells[list_position(d.header_cells, 'Description')] AS description FROM (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_key ORDER BY src_file, src_row) AS rn
+                   FROM sv WHERE feed = 'utah' AND src_sheet = 'Openings' AND case_key IS NOT NULL) WHERE rn = 1
+  ) f JOIN data d ON d.src_file = f.src_file AND d.src_sheet = f.src_sheet AND d.src_row = f.src_row
 )
 SELECT c.src_file, c.src_sheet, c.src_row, c.case_key, f.opened_text, f.description
 FROM sv c LEFT JOIN firsts f ON f.case_key = c.case_key
