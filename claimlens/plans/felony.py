@@ -74,9 +74,8 @@ def felony_crosstab_query(spark: SparkSession, root: str, out: str | None = None
     return table
 
 
-def felony_share_query(spark: SparkSession, root: str) -> DataFrame:
-    """National count and share of cases at or above versus below their threshold."""
-    flagged = felony_flag_query(spark, root)
+def share(flagged: DataFrame) -> DataFrame:
+    """National count and share of flagged cases at or above versus below."""
     counts = flagged.agg(
         F.count_if(F.col("felony")).alias("t"), F.count_if(~F.col("felony")).alias("f"), F.count("*").alias("n")
     )
@@ -93,6 +92,11 @@ def felony_share_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def felony_share_query(spark: SparkSession, root: str) -> DataFrame:
+    """National count and share of cases at or above versus below their threshold."""
+    return share(felony_flag_query(spark, root))
+
+
 # Reference SQL for the felony results.
 _FELONY_BASE = with_ctes(CASES_CTE, DETACHED_CTE, ALL_AMOUNTS_CTE, THRESHOLDS_CTE) + """,
 f AS (

@@ -10,6 +10,7 @@ largest states at scale use :func:`approx_amount_quantiles`, which has bounded m
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from claimlens.functions.amounts import exact_sum, nan_to_null
 from claimlens.functions.bins import DURATION_BINS, NATIONAL_AMOUNT_BINS, bins_sql, histogram
 from claimlens.functions.dates import elapsed_days, floor_days_between
 from claimlens.operators import texas
-from claimlens.operators.cases import case_view, decided_cases, substitute_detached_amounts
+from claimlens.operators.cases import decided_cases, known_status, substitute_detached_amounts
 from claimlens.plans import felony
 from claimlens.plans.case_sql import (
     ALL_AMOUNTS_CTE,
@@ -30,6 +31,8 @@ from claimlens.plans.case_sql import (
     with_ctes,
 )
 from claimlens.schema import DETACHED_AMOUNT_STATE
+from claimlens.session import work_dir
+from claimlens.sources.lookups import thresholds
 from claimlens.tables import read_table
 
 COVERAGE_COLUMNS = ["case_status", "amount_claimed", "amount_assessed", "amount_paid", "date_opened", "date_closed"]
@@ -38,15 +41,66 @@ COVERAGE_COLUMNS = ["case_status", "amount_claimed", "amount_assessed", "amount_
 # ---------------------------------------------------------------- populations
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "violation_records")
+class CaseBase:
+    """The inputs every national statistic derives from: the case view with outcome and
+    reason (undecidable statuses kept with a null outcome), and the detached amounts.
+
+    With ``materialize`` the decided case view is written once to a fresh folder of the
+    shared work folder and read back, so a job computing many statistics derives the case
+    view once instead of once per statistic.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
+        self.spark, self.root = spark, root
+        decided = decided_cases(read_table(spark, root, "violation_records"), keep_unknown=True)
+        if materialize:
+            target = work_dir(spark, "decided_cases")
+            decided.write.mode("error").parquet(target)
+            decided = spark.read.parquet(target)
+        self.decided_all = decided
+
+    def case_view(self) -> DataFrame:
+        return self.decided_all.drop("outcome", "reason")
+
+    def decided(self) -> DataFrame:
+        """Cases with a known (or null) status and their outcome."""
+        return self.decided_all.filter(known_status(F.col("case_status")))
+
+    def won(self) -> DataFrame:
+        return self.decided_all.filter(F.coalesce(F.col("outcome"), F.lit(False)))
+
+    def won_amounts(self) -> DataFrame:
+        """Won cases with the detached-amount state replaced by its detached rows, valued
+        by overall_case_amount: the amount population of the national statistics."""
+        return substitute_detached_amounts(self.won(), read_table(self.spark, self.root, "detached_amounts"))
+
+    def felony_flags(self) -> DataFrame:
+        amounts = substitute_detached_amounts(self.case_view(), read_table(self.spark, self.root, "detached_amounts"))
+        return felony.flag_felony(amounts, thresholds(read_table(self.spark, self.root, "felony_thresholds")))
+
+
+_ACTIVE: dict[tuple[int, str], CaseBase] = {}
+
+
+def _base(spark: SparkSession, root: str) -> CaseBase:
+    """The shared inputs for ``root``: those of an enclosing :func:`shared_inputs` block,
+    else a fresh, lazily evaluated set."""
+    return _ACTIVE.get((id(spark), root)) or CaseBase(spark, root)
+
+
+@contextmanager
+def shared_inputs(spark: SparkSession, root: str):
+    """Within the block, statistics of ``root`` share one materialised case view."""
+    key = (id(spark), root)
+    _ACTIVE[key] = CaseBase(spark, root, materialize=True)
+    try:
+        yield _ACTIVE[key]
+    finally:
+        _ACTIVE.pop(key, None)
 
 
 def won_amount_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Won cases with the detached-amount state replaced by its detached rows, valued by
-    overall_case_amount: the amount population of the national statistics."""
-    won = decided_cases(_records(spark, root)).filter(F.col("outcome"))
-    return substitute_detached_amounts(won, read_table(spark, root, "detached_amounts"))
+    return _base(spark, root).won_amounts()
 
 
 # ---------------------------------------------------------------- coverage
@@ -61,19 +115,19 @@ def coverage_aggs(columns=COVERAGE_COLUMNS) -> list[Column]:
 
 def coverage_by_state_query(spark: SparkSession, root: str) -> DataFrame:
     """Per state: cases and the share of cases carrying each key field."""
-    return case_view(_records(spark, root)).groupBy("state_name").agg(*coverage_aggs())
+    return _base(spark, root).case_view().groupBy("state_name").agg(*coverage_aggs())
 
 
 def won_coverage_by_state_query(spark: SparkSession, root: str) -> DataFrame:
     """Per state: won cases and the share of them carrying each key field."""
-    won = decided_cases(_records(spark, root)).filter(F.col("outcome"))
+    won = _base(spark, root).won()
     return won.groupBy("state_name").agg(*coverage_aggs())
 
 
 def coverage_overall_query(spark: SparkSession, root: str) -> DataFrame:
     """National share of all cases, and of won cases, carrying each key field; one pass
     over the case view computes both populations."""
-    cases = decided_cases(_records(spark, root), keep_unknown=True)
+    cases = _base(spark, root).decided_all
     won = F.coalesce(F.col("outcome"), F.lit(False))
     aggs = [F.count(F.lit(1)).alias("n_all"), F.count_if(won).alias("n_won")]
     for c in COVERAGE_COLUMNS:
@@ -98,13 +152,13 @@ def coverage_overall_query(spark: SparkSession, root: str) -> DataFrame:
 
 def outcome_counts_query(spark: SparkSession, root: str) -> DataFrame:
     """Cases per (outcome, reason) with a decided outcome, largest first."""
-    decided = decided_cases(_records(spark, root)).filter(F.col("outcome").isNotNull())
+    decided = _base(spark, root).decided().filter(F.col("outcome").isNotNull())
     return decided.groupBy("outcome", "reason").agg(F.count(F.lit(1)).alias("cases")).orderBy(F.desc("cases"))
 
 
 def case_totals_query(spark: SparkSession, root: str) -> DataFrame:
     """Cases, won cases and their share, and cases over the statutory limit."""
-    cases = decided_cases(_records(spark, root), keep_unknown=True)
+    cases = _base(spark, root).decided_all
     t = cases.agg(
         F.count(F.lit(1)).alias("cases"),
         F.count_if(F.coalesce(F.col("outcome"), F.lit(False))).alias("won_cases"),
@@ -120,7 +174,7 @@ def missing_amount_audit_query(spark: SparkSession, root: str) -> DataFrame:
     """Won cases without any amount (outside the detached-amount state), and won amount
     rows, detached rows included, with at least one amount. Both populations are tagged
     and counted in one aggregation."""
-    won = decided_cases(_records(spark, root)).filter(F.col("outcome"))
+    won = _base(spark, root).won()
     none = F.coalesce("amount_claimed", "amount_assessed", "amount_paid").isNull()
     amounts = substitute_detached_amounts(won, read_table(spark, root, "detached_amounts"))
     tagged = won.select(
@@ -201,7 +255,7 @@ def amount_histogram_query(spark: SparkSession, root: str) -> DataFrame:
 
 def won_durations(spark: SparkSession, root: str) -> DataFrame:
     """Won cases with both an opened and a closed date, with floor and exact days."""
-    won = decided_cases(_records(spark, root)).filter(F.col("outcome"))
+    won = _base(spark, root).won()
     both = won.filter(F.col("date_opened").isNotNull() & F.col("date_closed").isNotNull())
     return both.select(
         "state_name",
@@ -337,7 +391,7 @@ def paid_by_state_query(spark: SparkSession, root: str) -> DataFrame:
 def state_comparison_query(spark: SparkSession, root: str) -> DataFrame:
     """One row per state: cases, won cases and share, median won amount, paid share and
     felony share. All inputs are per-state tables, so the joins are small."""
-    cases = decided_cases(_records(spark, root), keep_unknown=True)
+    cases = _base(spark, root).decided_all
     base = cases.groupBy("state_name").agg(
         F.count(F.lit(1)).alias("cases"),
         F.count_if(F.coalesce(F.col("outcome"), F.lit(False))).alias("won_cases"),
@@ -346,7 +400,7 @@ def state_comparison_query(spark: SparkSession, root: str) -> DataFrame:
         F.median("overall_case_amount").cast("double").alias("median_won_amount")
     )
     paid = paid_by_state_query(spark, root).select("state_name", F.col("pct_of_total_cases").alias("pct_paid"))
-    fel = felony.crosstab(felony.felony_flag_query(spark, root)).select(
+    fel = felony.crosstab(_base(spark, root).felony_flags()).select(
         "state_name", F.col("pct").alias("felony_pct")
     )
     out = base.join(med, "state_name", "left").join(paid, "state_name", "left").join(fel, "state_name", "left")
@@ -375,8 +429,8 @@ NATIONAL_TABLES = {
     "eligible_states": eligible_states_query,
     "paid_case_totals": paid_case_totals_query,
     "paid_by_state": paid_by_state_query,
-    "felony_share": felony.felony_share_query,
-    "felony_crosstab": lambda spark, root: felony.crosstab(felony.felony_flag_query(spark, root)),
+    "felony_share": lambda spark, root: felony.share(_base(spark, root).felony_flags()),
+    "felony_crosstab": lambda spark, root: felony.crosstab(_base(spark, root).felony_flags()),
     "state_comparison": state_comparison_query,
 }
 
@@ -385,20 +439,22 @@ def national_statistics_query(spark: SparkSession, root: str) -> DataFrame:
     """Every national result table in one long DataFrame: (table_name, row_json), each
     row of each table serialised as JSON. Use :func:`publish_national_statistics` to
     write them as separate tables."""
-    parts = [
-        q(spark, root).select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row_json"))
-        for name, q in NATIONAL_TABLES.items()
-    ]
+    with shared_inputs(spark, root):
+        parts = [
+            q(spark, root).select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row_json"))
+            for name, q in NATIONAL_TABLES.items()
+        ]
     return reduce(DataFrame.unionByName, parts)
 
 
 def publish_national_statistics(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Write each national result table as Parquet under ``out``; returns their paths."""
     paths = {}
-    for name, q in NATIONAL_TABLES.items():
-        path = f"{out.rstrip('/')}/{name}"
-        q(spark, root).coalesce(1).write.mode("error").parquet(path)
-        paths[name] = path
+    with shared_inputs(spark, root):
+        for name, q in NATIONAL_TABLES.items():
+            path = f"{out.rstrip('/')}/{name}"
+            q(spark, root).coalesce(1).write.mode("error").parquet(path)
+            paths[name] = path
     return paths
 
 

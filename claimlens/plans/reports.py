@@ -38,7 +38,7 @@ from claimlens.tables import read_table
 class ReportInputs:
     """The report population and amount rows of one data folder, built once per job."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
         self.spark, self.root = spark, root
         records = read_table(spark, root, "violation_records")
         decided = decided_cases(records)
@@ -53,6 +53,13 @@ class ReportInputs:
         own = self.population.filter(F.col("state_name") != DETACHED_AMOUNT_STATE).select(*cols)
         detached = detached_amount_rows(read_table(spark, root, "detached_amounts")).select(*cols)
         self.amount_rows = own.unionByName(detached).withColumn("overall_case_amount", overall_case_amount())
+        if materialize:
+            # Written once and read back: every figure of the report derives from these two.
+            target = work_dir(spark, "report_inputs")
+            self.population.write.mode("error").parquet(f"{target}/population")
+            self.amount_rows.write.mode("error").parquet(f"{target}/amount_rows")
+            self.population = spark.read.parquet(f"{target}/population")
+            self.amount_rows = spark.read.parquet(f"{target}/amount_rows")
         pop_states = self.population.groupBy("state_name").agg(
             F.count(F.lit(1)).alias("population_cases"), F.bool_or("no_won_cases").alias("no_won_cases")
         )
@@ -181,7 +188,7 @@ def _nested(hist: DataFrame, name: str) -> DataFrame:
 def state_report_rows_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every figure of the per-state report, one row per reported state, with both
     histograms as arrays; written as Parquet under ``out`` when given."""
-    inp = ReportInputs(spark, root)
+    inp = ReportInputs(spark, root, materialize=True)
     head = headline(inp)
     rows = (
         inp.states.join(head, "state_name", "left")
