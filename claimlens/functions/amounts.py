@@ -18,6 +18,8 @@ MONEY = "decimal(18,2)"
 # white space or a dollar sign. Group 2 is the token.
 AMOUNT_TOKEN = r"(^|[\s$])([0-9.,]+[km]?)"
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+# One dollar amount with well-formed thousands groups, the most common cell shape.
+SINGLE_DOLLAR = r"^\$?[0-9]{1,3}(,[0-9]{3})*(\.[0-9]+)?$"
 # What a token must look like once commas and the suffix are removed.
 TOKEN_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -61,7 +63,14 @@ def parse_amount(c) -> Column:
     values = F.transform(tokens, lambda t: number(t).try_cast("decimal(30,8)") * scale(t))
     malformed = F.exists(tokens, lambda t: ~number(t).rlike(TOKEN_NUMBER))
     from_tokens = F.when(~malformed, F.array_min(values))
-    chosen = F.when(trimmed.rlike(PLAIN_NUMBER), plain).otherwise(from_tokens)
+    # Common shapes (a plain number, or one dollar amount with thousands commas) take a
+    # direct path; only other text goes through the token list.
+    single = F.regexp_replace(trimmed, "[$,]", "").try_cast("decimal(30,8)")
+    chosen = (
+        F.when(trimmed.rlike(PLAIN_NUMBER), plain)
+        .when(trimmed.rlike(SINGLE_DOLLAR), single)
+        .otherwise(from_tokens)
+    )
     return F.bround(chosen, 2).try_cast(MONEY)
 
 

@@ -14,16 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions.common import strip_space
 from claimlens.operators.ordered import join_null_safe, positions
 
 CELLS = [f"c{i:02d}" for i in range(1, 13)]
 SHEET = ["src_file", "src_sheet"]
 LINE = ["src_file", "src_sheet", "src_row"]
 
-# A subtotal, page total, grand total or total label, tested on the trimmed, lower-cased
-# cell: the word must end the cell or be followed by a non-letter.
-FURNITURE = r"^(subtotal|sub total|page total|grand total|total)([^a-z]|$)"
+# A subtotal, page total, grand total or total label at the start of a cell (after white
+# space), in any case; the word must end the cell or be followed by a non-letter.
+FURNITURE = r"(?i)^[\s\p{Z}]*(subtotal|sub total|page total|grand total|total)([^a-z]|$)"
 
 
 def cells_array(prefix: str = "") -> Column:
@@ -36,8 +35,18 @@ def with_marker(lines: DataFrame, specs: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(s), "feed", "left")
 
 
+def any_cell(pred) -> Column:
+    """True when ``pred`` holds for some cell (null cells never count). Written as plain
+    column expressions so it stays inside whole-stage code generation."""
+    out = None
+    for c in CELLS:
+        term = F.coalesce(pred(F.col(c)), F.lit(False))
+        out = term if out is None else out | term
+    return out
+
+
 def has_marker(marker: Column) -> Column:
-    return F.exists(cells_array(), lambda c: c == marker)
+    return any_cell(lambda c: c == marker)
 
 
 def header_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
@@ -62,10 +71,14 @@ def sheets_without_header(lines: DataFrame, specs: DataFrame) -> DataFrame:
 def record_map(header: Column, cells: Column) -> Column:
     """Map each non-null header label to the cell at its position; for a label that
     occurs twice the leftmost position wins."""
-    idx = F.sequence(F.lit(0), F.lit(len(CELLS) - 1))
-    entries = F.transform(idx, lambda i: F.struct(header[i].alias("key"), cells[i].alias("value"), i.alias("i")))
-    kept = F.filter(entries, lambda e: e["key"].isNotNull() & (F.array_position(header, e["key"]) == e["i"] + 1))
-    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"])))
+    entries = [
+        F.when(
+            header[i].isNotNull() & (F.array_position(header, header[i]) == i + 1),
+            F.struct(header[i].alias("key"), cells[i].alias("value")),
+        )
+        for i in range(len(CELLS))
+    ]
+    return F.map_from_entries(F.array_compact(F.array(*entries)))
 
 
 def with_header(lines: DataFrame, specs: DataFrame) -> DataFrame:
@@ -105,7 +118,7 @@ def drop_blank_rows(lines: DataFrame) -> DataFrame:
 
 
 def is_furniture() -> Column:
-    return F.exists(cells_array(), lambda c: F.lower(strip_space(c)).rlike(FURNITURE))
+    return any_cell(lambda c: c.rlike(FURNITURE))
 
 
 def classify_layout(lines: DataFrame, specs: DataFrame) -> DataFrame:
