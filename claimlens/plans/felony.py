@@ -17,6 +17,11 @@ from claimlens.sources.lookups import thresholds
 from claimlens.tables import read_table
 
 
+CROSSTAB_SCHEMA = (
+    "state_name STRING, felony_theft_threshold DOUBLE, below BIGINT, at_or_above BIGINT, total BIGINT, pct DOUBLE"
+)
+
+
 def flag_felony(amount_rows: DataFrame, threshold_table: DataFrame) -> DataFrame:
     """Attach each row's state threshold and the felony flag; rows of states without a
     threshold are left out. The threshold lookup is fixed and small, so it is broadcast."""
@@ -71,7 +76,8 @@ def felony_crosstab_query(spark: SparkSession, root: str, out: str | None = None
     )
     target = out or work_dir(spark, "felony_crosstab")
     table.coalesce(1).write.mode("error").option("header", True).csv(target)
-    return table
+    # Read the written file back instead of recomputing the plan for the caller.
+    return spark.read.schema(CROSSTAB_SCHEMA).option("header", True).csv(target)
 
 
 def share(flagged: DataFrame) -> DataFrame:
