@@ -182,3 +182,42 @@ def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     r = _unpack_quartiles(df.agg(*summary_aggs("x")), []).collect()[0]
     assert r["count"] == 4 and (r.p25, r.p50, r.p75) == (1.75, 2.5, 4.75) and r["sum"] == 16.0 and r["mean"] == 4.0
+
+
+def test_clear_status_only_for_listed_statuses(spark):
+    rows = [
+        dict(case_uuid="1", violation_uuid="a", state_name="Iowa", case_status="open", amount_paid=5.0),
+        dict(case_uuid="2", violation_uuid="b", state_name="Iowa", case_status="paid", amount_paid=5.0),
+    ]
+    flagged = spark.createDataFrame([("Iowa",)], "state_name string")
+    out = {r.violation_uuid: r.case_status for r in sanitise.clear_status_if_paid(rec(spark, rows), flagged, ["open"]).collect()}
+    assert out == {"a": None, "b": "paid"}
+
+
+def test_include_lowest_bin(spark):
+    from claimlens.functions.bins import DURATION_BINS, bin_ordinal
+
+    df = spark.createDataFrame([(0.0,), (30.0,)], "v double").withColumn("_i", F.monotonically_increasing_id())
+    got = [r[0] for r in df.orderBy("_i").select(bin_ordinal(F.col("v"), DURATION_BINS, include_lowest=True)).collect()]
+    assert got == [1, 1]
+
+
+def test_merge_and_select(spark):
+    from claimlens.operators.columns import merge_feeds, select_columns
+
+    a = rec(spark, [dict(case_uuid="1", violation_uuid="a", state_name="Iowa")])
+    b = spark.createDataFrame([("2", "b", "Ohio", "x")], "case_uuid string, violation_uuid string, state_name string, extra string")
+    merged = merge_feeds([a, b])
+    assert merged.columns == CANONICAL_SCHEMA.fieldNames() and merged.count() == 2
+    sel = select_columns(b, keep=[0, "state_name", 3], rename={3: "note"})
+    assert sel.columns == ["case_uuid", "state_name", "note"]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from claimlens.operators.sheets import concat_distinct
+
+    rows = [("k1", "B", "f", 3), ("k1", "A", "f", 1), ("k1", "B", "f", 2), ("k2", None, "f", 5), ("k1", "A", "g", 0)]
+    df = spark.createDataFrame(rows, "k string, v string, src_file string, src_row long")
+    one = {r.k: r.joined for r in concat_distinct(df.coalesce(1), "k", "v").collect()}
+    many = {r.k: r.joined for r in concat_distinct(df.repartition(7, "v"), "k", "v").collect()}
+    assert one == many == {"k1": "A,B", "k2": None}
