@@ -162,13 +162,15 @@ def line_categories(lines: DataFrame, specs: DataFrame) -> DataFrame:
         .when(is_blank(), F.lit("blank"))
     )
     staged = c.withColumn("category", first_pass)
-    w = Window.partitionBy(*SHEET, "category", *CELLS).orderBy("src_row")
-    ranked = staged.withColumn("_copy", F.when(F.col("category").isNull(), F.row_number().over(w)))
-    out = ranked.withColumn(
-        "category",
-        F.coalesce(F.col("category"), F.when(F.col("_copy") > 1, F.lit("repeated_data")).otherwise(F.lit("data"))),
+    # Only the remaining lines are compared, so blank or header lines of a huge sheet never
+    # gather in one window partition; each partition holds the copies of one data line.
+    done = staged.filter(F.col("category").isNotNull())
+    rest = staged.filter(F.col("category").isNull())
+    w = Window.partitionBy(*SHEET, *CELLS).orderBy("src_row")
+    ranked = rest.withColumn(
+        "category", F.when(F.row_number().over(w) > 1, F.lit("repeated_data")).otherwise(F.lit("data"))
     )
-    return out.select(*lines.columns, "category")
+    return done.select(*lines.columns, "category").unionByName(ranked.select(*lines.columns, "category"))
 
 
 def line_accounting(categorised: DataFrame) -> DataFrame:
