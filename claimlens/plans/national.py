@@ -21,6 +21,7 @@ from claimlens.functions.bins import DURATION_BINS, NATIONAL_AMOUNT_BINS, bins_s
 from claimlens.functions.dates import elapsed_days, floor_days_between
 from claimlens.operators import texas
 from claimlens.operators.cases import decided_cases, known_status, substitute_detached_amounts
+from claimlens.operators.quantiles import exact_quantiles
 from claimlens.plans import felony
 from claimlens.plans.case_sql import (
     ALL_AMOUNTS_CTE,
@@ -200,39 +201,40 @@ def missing_amount_audit_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_aggs(value: str, exact_money: bool = True) -> list[Column]:
-    """count, sum, mean, sample std, min, quartiles (linear interpolation) and max of the
-    non-null values of ``value``; statistics other than count and sum are null without
-    values."""
+    """count, sum, mean, sample std, min and max of the non-null values of ``value``;
+    statistics other than count and sum are null without values."""
     v = F.col(value)
     total = exact_sum(v) if exact_money else F.sum(v).cast("double")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return [
         F.count(v).alias("count"),
         F.coalesce(total, F.lit(0.0)).alias("sum"),
         F.try_divide(total, F.count(v)).cast("double").alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).cast("double").alias("min"),
-        q.alias("_q"),
         F.max(v).cast("double").alias("max"),
     ]
 
 
-def _unpack_quartiles(df: DataFrame, keys: list[str], with_sum: bool = True) -> DataFrame:
-    cols = [*keys, "count"] + (["sum"] if with_sum else []) + ["mean", "std", "min"]
-    return df.select(
-        *cols,
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
-    )
+def summarize(df: DataFrame, by: list[str], value: str, exact_money: bool = True, with_sum: bool = True) -> DataFrame:
+    """Summary statistics of ``value`` per group (or overall when ``by`` is empty):
+    count, sum, mean, std, min, exact quartiles p25/p50/p75 (linear interpolation between
+    order statistics) and max. Quartiles are computed by :func:`exact_quantiles`, which
+    never gathers a group's values in one task."""
+    keys = by or ["_all"]
+    src = df if by else df.withColumn("_all", F.lit(0))
+    main = src.groupBy(*keys).agg(*summary_aggs(value, exact_money))
+    q = exact_quantiles(src, keys, value, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    out = main.join(q, keys, "left")
+    cols = [*by, "count"] + (["sum"] if with_sum else []) + ["mean", "std", "min", "p25", "p50", "p75", "max"]
+    return out.select(*cols)
 
 
 def amount_summary_query(spark: SparkSession, root: str) -> DataFrame:
-    rows = won_amount_rows(spark, root)
-    return _unpack_quartiles(rows.agg(*summary_aggs("overall_case_amount")), [])
+    return summarize(won_amount_rows(spark, root), [], "overall_case_amount")
 
 
 def amount_summary_by_state_query(spark: SparkSession, root: str) -> DataFrame:
-    rows = won_amount_rows(spark, root)
-    return _unpack_quartiles(rows.groupBy("state_name").agg(*summary_aggs("overall_case_amount")), ["state_name"])
+    return summarize(won_amount_rows(spark, root), ["state_name"], "overall_case_amount")
 
 
 def approx_amount_quantiles_query(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -268,13 +270,9 @@ def duration_summary_query(spark: SparkSession, root: str) -> DataFrame:
     """Summary of won-case durations: per state over whole days (states with at least two
     durations), and an 'all' row over exact elapsed days."""
     d = won_durations(spark, root).withColumn("days", F.col("days").cast("double"))
-    per_state = _unpack_quartiles(
-        d.groupBy("state_name").agg(*summary_aggs("days", exact_money=False)), ["state_name"], with_sum=False
-    ).filter(F.col("count") >= 2)
-    national = _unpack_quartiles(
-        d.agg(*summary_aggs("exact_days", exact_money=False)).withColumn("state_name", F.lit("all")),
-        ["state_name"],
-        with_sum=False,
+    per_state = summarize(d, ["state_name"], "days", exact_money=False, with_sum=False).filter(F.col("count") >= 2)
+    national = summarize(d, [], "exact_days", exact_money=False, with_sum=False).select(
+        F.lit("all").alias("state_name"), "*"
     )
     return per_state.unionByName(national)
 
@@ -396,9 +394,7 @@ def state_comparison_query(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("cases"),
         F.count_if(F.coalesce(F.col("outcome"), F.lit(False))).alias("won_cases"),
     )
-    med = won_amount_rows(spark, root).groupBy("state_name").agg(
-        F.median("overall_case_amount").cast("double").alias("median_won_amount")
-    )
+    med = exact_quantiles(won_amount_rows(spark, root), ["state_name"], "overall_case_amount", [0.5], ["median_won_amount"])
     paid = paid_by_state_query(spark, root).select("state_name", F.col("pct_of_total_cases").alias("pct_paid"))
     fel = felony.crosstab(_base(spark, root).felony_flags()).select(
         "state_name", F.col("pct").alias("felony_pct")

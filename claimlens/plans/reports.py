@@ -28,6 +28,7 @@ from claimlens.operators.cases import (
     detached_amount_rows,
     overall_case_amount,
 )
+from claimlens.operators.quantiles import exact_quantiles
 from claimlens.plans.case_sql import CASES_CTE, DETACHED_CTE, OVERALL_SQL, with_ctes
 from claimlens.schema import DETACHED_AMOUNT_STATE
 from claimlens.session import work_dir
@@ -89,12 +90,15 @@ def headline(inp: ReportInputs) -> DataFrame:
     )
     amt = inp.amount_rows.groupBy("state_name").agg(
         F.coalesce(exact_sum("overall_case_amount"), F.lit(0.0)).alias("total_case_amount"),
-        F.median("overall_case_amount").cast("double").alias("median_case_amount"),
         F.when(F.bool_or(F.col("amount_claimed").isNotNull()), F.lit("amount_claimed"))
         .when(F.bool_or(F.col("amount_assessed").isNotNull()), F.lit("amount_assessed"))
         .otherwise(F.lit("amount_paid"))
         .alias("case_amount_field"),
     )
+    med = exact_quantiles(inp.amount_rows, ["state_name"], "overall_case_amount", [0.5], ["median_case_amount"])
+    amt = amt.join(med, "state_name", "left").select(
+        "state_name", "total_case_amount", "median_case_amount", "case_amount_field"
+    )
     agencies = keyed(read_table(inp.spark, inp.root, "state_agencies")).select(
         "state_name", "agency_name", "records_statute"
     )
@@ -134,13 +138,15 @@ def recovery(inp: ReportInputs) -> DataFrame:
     p = F.col("amount_paid")
     n = F.count(F.lit(1))
     full = p.isNotNull() & (p != 0) & (p == amount_owed())
-    g = inp.reported(inp.amount_rows).groupBy("state_name").agg(
+    rows = inp.reported(inp.amount_rows)
+    g = rows.groupBy("state_name").agg(
         F.bool_or(p.isNotNull()).alias("has_paid"),
         F.try_divide(F.count_if(p > 0), n).cast("double").alias("pct_cases_paid"),
         exact_sum(p).alias("total_amount_paid"),
-        F.median(p).cast("double").alias("median_amount_paid"),
         F.try_divide(F.count_if(full), n).cast("double").alias("pct_cases_paid_full"),
     )
+    med = exact_quantiles(rows, ["state_name"], "amount_paid", [0.5], ["median_amount_paid"])
+    g = g.join(med, "state_name", "left")
     cols = ["pct_cases_paid", "total_amount_paid", "median_amount_paid", "pct_cases_paid_full"]
     return g.select("state_name", "has_paid", *[F.when(F.col("has_paid"), F.col(c)).alias(c) for c in cols])
 
@@ -151,10 +157,13 @@ def report_recovery_query(spark: SparkSession, root: str) -> DataFrame:
 
 def duration(inp: ReportInputs) -> DataFrame:
     o, c, p = F.col("date_opened"), F.col("date_closed"), F.col("date_paid")
-    return inp.reported(inp.population).groupBy("state_name").agg(
-        F.bool_or(o.isNotNull() & (c.isNotNull() | p.isNotNull())).alias("has_duration"),
-        F.median(case_duration()).cast("double").alias("median_case_duration"),
+    pop = inp.reported(inp.population)
+    g = pop.groupBy("state_name").agg(
+        F.bool_or(o.isNotNull() & (c.isNotNull() | p.isNotNull())).alias("has_duration")
     )
+    days = pop.select("state_name", case_duration().cast("double").alias("_d"))
+    med = exact_quantiles(days, ["state_name"], "_d", [0.5], ["median_case_duration"])
+    return g.join(med, "state_name", "left")
 
 
 def report_duration_query(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from claimlens.operators.fields import paid_from_balance
 from claimlens.operators.ordered import fill_down, positions
 from claimlens.operators.recode import drop_sentinel, explode_pieces, recode
 from claimlens.operators.validate import quarantine, validation_report
-from claimlens.plans.national import summary_aggs, _unpack_quartiles
+from claimlens.plans.national import summarize
 from claimlens.schema import CANONICAL_SCHEMA
 
 D = dt.datetime
@@ -180,7 +180,7 @@ def test_validation_counts(spark):
 
 def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
-    r = _unpack_quartiles(df.agg(*summary_aggs("x")), []).collect()[0]
+    r = summarize(df, [], "x").collect()[0]
     assert r["count"] == 4 and (r.p25, r.p50, r.p75) == (1.75, 2.5, 4.75) and r["sum"] == 16.0 and r["mean"] == 4.0
 
 
@@ -221,3 +221,25 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = {r.k: r.joined for r in concat_distinct(df.coalesce(1), "k", "v").collect()}
     many = {r.k: r.joined for r in concat_distinct(df.repartition(7, "v"), "k", "v").collect()}
     assert one == many == {"k1": "A,B", "k2": None}
+
+
+def test_exact_quantiles_on_a_skewed_group(spark):
+    import random
+
+    from claimlens.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(5)
+    hot = [rnd.randint(0, 3000) / 100 for _ in range(5000)]
+    rows = [("hot", v) for v in hot] + [("tiny", 4.0), ("tiny", 1.0), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = {r.g: (r.a, r.b) for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5], ["a", "b"], buckets=8).collect()}
+
+    def brute(xs, p):
+        xs = sorted(xs)
+        h = p * (len(xs) - 1)
+        lo, hi = int(h // 1), int(-(-h // 1))
+        return xs[lo] + (xs[hi] - xs[lo]) * (h - lo)
+
+    assert set(got) == {"hot", "tiny"}
+    for g, xs in (("hot", hot), ("tiny", [4.0, 1.0])):
+        assert abs(got[g][0] - brute(xs, 0.1)) < 1e-9 and abs(got[g][1] - brute(xs, 0.5)) < 1e-9
