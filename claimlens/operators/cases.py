@@ -40,6 +40,14 @@ REASON_UNDECIDED = (
 )
 
 
+def per_state(table: DataFrame) -> DataFrame:
+    """Mark a per-state table (one row per state) for broadcast when joined onto case
+    rows. Its size is bounded by the number of jurisdictions, and broadcasting keeps a
+    state that holds a large share of all rows from becoming one join partition, whether
+    or not adaptive execution is on."""
+    return F.broadcast(table)
+
+
 def clean_amounts(df: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) -> DataFrame:
     """Replace NaN by null in the amount columns."""
     return df.withColumns({c: nan_to_null(c) for c in columns})
@@ -135,7 +143,7 @@ def with_outcome(rows: DataFrame, coverage: DataFrame, keep_unknown: bool = Fals
     """
     known = known_status(F.col("case_status"))
     base = rows if keep_unknown else rows.filter(known)
-    joined = base.join(coverage, "state_name", "left")
+    joined = base.join(per_state(coverage), "state_name", "left")
     decided = joined.withColumn("_o", F.when(known, outcome_struct(F.col("state_provides_amounts"), **options)))
     return decided.withColumn("outcome", F.col("_o.outcome")).withColumn("reason", F.col("_o.reason")).drop(
         "_o", "state_provides_amounts"

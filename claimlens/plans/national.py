@@ -20,7 +20,7 @@ from claimlens.functions.amounts import exact_sum, nan_to_null
 from claimlens.functions.bins import DURATION_BINS, NATIONAL_AMOUNT_BINS, bins_sql, histogram
 from claimlens.functions.dates import elapsed_days, floor_days_between
 from claimlens.operators import texas
-from claimlens.operators.cases import decided_cases, known_status, substitute_detached_amounts
+from claimlens.operators.cases import decided_cases, known_status, per_state, substitute_detached_amounts
 from claimlens.operators.quantiles import exact_quantiles
 from claimlens.plans import felony
 from claimlens.plans.case_sql import (
@@ -317,7 +317,7 @@ def eligible_states_query(spark: SparkSession, root: str) -> DataFrame:
 def recovery_population(spark: SparkSession, root: str) -> DataFrame:
     """Won amount rows of eligible states (a semi-join against the per-state table)."""
     rows = won_amount_rows(spark, root)
-    return rows.join(eligible_state_rows(rows).select("state_name"), "state_name", "left_semi")
+    return rows.join(per_state(eligible_state_rows(rows).select("state_name")), "state_name", "left_semi")
 
 
 def paid_case_totals_query(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,7 @@ from claimlens.operators.cases import (
     decided_cases,
     detached_amount_rows,
     overall_case_amount,
+    per_state,
 )
 from claimlens.operators.quantiles import exact_quantiles
 from claimlens.plans.case_sql import CASES_CTE, DETACHED_CTE, OVERALL_SQL, with_ctes
@@ -44,7 +45,7 @@ class ReportInputs:
         records = read_table(spark, root, "violation_records")
         decided = decided_cases(records)
         won_any = decided.groupBy("state_name").agg(F.bool_or(F.col("outcome")).alias("_has_won"))
-        flagged = decided.join(won_any, "state_name", "left").withColumn(
+        flagged = decided.join(per_state(won_any), "state_name", "left").withColumn(
             "no_won_cases", ~F.coalesce(F.col("_has_won"), F.lit(False))
         )
         self.population = flagged.filter(F.col("no_won_cases") | F.coalesce(F.col("outcome"), F.lit(False))).drop(
@@ -76,7 +77,7 @@ class ReportInputs:
 
     def reported(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` whose state is reported (a semi-join on the per-state table)."""
-        return df.join(self.states.select("state_name"), "state_name", "left_semi")
+        return df.join(per_state(self.states.select("state_name")), "state_name", "left_semi")
 
 
 def report_population_query(spark: SparkSession, root: str) -> DataFrame:
