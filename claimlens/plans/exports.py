@@ -18,12 +18,11 @@ from claimlens.functions.text import (
     clean_name,
     collapse_appeal,
     collapse_paid_flag,
-    nfkc,
     parse_flag,
     split_amount_text,
     split_city_state,
 )
-from claimlens.operators import fields, fill, lines, recode, sheets
+from claimlens.operators import feeds, fields, fill, lines, recode, sheets
 from claimlens.operators.lines import CELLS, LINE, SHEET
 from claimlens.operators.ordered import join_null_safe
 from claimlens.session import work_dir
@@ -135,8 +134,9 @@ def assign_ids_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_unicode_query(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "export_lines")
-    return df.select(*LINE, "feed", *[nfkc(F.col(c)).alias(c) for c in CELLS])
+    """NFKC form of every export cell (only lines with non-ASCII text reach Python)."""
+    df = read_table(spark, root, "export_lines").select(*LINE, "feed", *CELLS)
+    return feeds.normalise_unicode_cells(df)
 
 
 # ---------------------------------------------------------------- field parsing
