@@ -28,6 +28,7 @@ from claimlens.operators.cases import (
     unknown_status_rows,
     with_outcome,
 )
+from claimlens.operators.columns import merge_feeds
 from claimlens.operators.validate import quarantine, raise_on_failure, validation_report
 from claimlens.plans.case_sql import (
     ALL_AMOUNTS_CTE,
@@ -181,11 +182,11 @@ def dedupe_all_query(spark: SparkSession, root: str) -> DataFrame:
 def merge_validate_records_query(
     spark: SparkSession, root: str, out: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write the stacked canonical table in canonical column order (Parquet, then one gzip
-    CSV for hand-off) and return the eight-row validation report; in strict mode raise
-    naming the failed checks."""
+    """Stack the canonical feed tables (here the given violation table), write the result
+    in canonical column order (Parquet, then one gzip CSV for hand-off) and return the
+    eight-row validation report; in strict mode raise naming the failed checks."""
     target = out or work_dir(spark, "merge_validate_records")
-    _records(spark, root).select(*CANONICAL_COLUMNS).write.mode("error").parquet(f"{target}/merged")
+    merge_feeds([_records(spark, root)]).write.mode("error").parquet(f"{target}/merged")
     merged = spark.read.parquet(f"{target}/merged")
     write_canonical_csv(merged, f"{target}/merged_csv")
     report = validation_report(merged)

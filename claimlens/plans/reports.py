@@ -337,3 +337,23 @@ FROM c
 
 AMOUNT_HISTOGRAM_BY_STATE_SQL = _POP + _hist_by_state_sql("ar", "overall_case_amount", REPORT_AMOUNT_BINS)
 DURATION_HISTOGRAM_BY_STATE_SQL = _POP + _hist_by_state_sql("pop", _POP_DAYS, DURATION_BINS)
+
+FORMAT_REPORT_METRICS_SQL = with_ctes(CASES_CTE) + f""",
+d AS (
+  SELECT cv.*, dec.outcome FROM cv LEFT JOIN dec ON dec.case_uuid = cv.case_uuid
+),
+g AS (
+  SELECT state_name, count(*) AS n,
+         sum(CAST({OVERALL_SQL} AS DECIMAL(18,2))) AS amount,
+         count(*) FILTER (WHERE outcome) AS won,
+         min(date_opened) AS since
+  FROM d GROUP BY state_name
+)
+SELECT state_name,
+       format('{{:,}}', n) AS cases_text,
+       '$' || format('{{:,}}', CAST(round_even(coalesce(amount, 0), 0) AS BIGINT)) AS amount_text,
+       CAST(round_even(CAST(won AS DECIMAL(20,0)) * 100 / n, 1) AS DECIMAL(20,1)) || '%' AS won_pct_text,
+       strftime(since, '%B %Y') AS since_text,
+       CAST(year(since) AS VARCHAR) AS since_year
+FROM g
+"""
