@@ -54,3 +54,15 @@ def streaming_state_coverage_query(spark: SparkSession, root: str, out: str | No
 
 
 
+
+
+# Reference SQL: the per-state counts over the whole table.
+STREAMING_STATE_COVERAGE_SQL = """
+SELECT state_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE amount_claimed IS NOT NULL AND NOT isnan(amount_claimed)) AS BIGINT) AS with_claimed,
+       CAST(count(*) FILTER (WHERE amount_assessed IS NOT NULL AND NOT isnan(amount_assessed)) AS BIGINT) AS with_assessed,
+       CAST(count(*) FILTER (WHERE amount_paid IS NOT NULL AND NOT isnan(amount_paid)) AS BIGINT) AS with_paid,
+       count(*) FILTER (WHERE (amount_assessed IS NOT NULL AND NOT isnan(amount_assessed))
+                           OR (amount_paid IS NOT NULL AND NOT isnan(amount_paid))) > 0 AS provides_assessed_or_paid
+FROM violation_records GROUP BY state_name
+"""

@@ -50,3 +50,7 @@ def incremental_record_ingest_query(spark: SparkSession, root: str, out: str | N
 
 
 
+
+
+# Reference SQL: once every file has been read, the merged table holds each distinct row.
+INCREMENTAL_RECORD_INGEST_SQL = f"SELECT DISTINCT {', '.join(CANONICAL_COLUMNS)} FROM violation_records"
