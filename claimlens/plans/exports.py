@@ -804,3 +804,34 @@ UNION ALL
 SELECT e.feed, e.column_name, e.label, 'unused', CAST(0 AS BIGINT) FROM entries e
 WHERE NOT EXISTS (SELECT 1 FROM counted c WHERE e.feed = c.feed AND e.column_name = c.column_name AND e.label = c.label)
 """
+
+SHEETS_WITHOUT_HEADER_SQL = LINES_CTE + """
+SELECT DISTINCT l.feed, l.src_file, l.src_sheet FROM export_lines l
+WHERE NOT EXISTS (SELECT 1 FROM hdr h WHERE h.src_file = l.src_file AND h.src_sheet IS NOT DISTINCT FROM l.src_sheet)
+"""
+
+_AMOUNT_IN_TEXT = r"\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?"
+
+SPLIT_AMOUNT_TEXT_SQL = LINES_CTE + f""",
+sp AS (
+  SELECT d.src_file, d.src_sheet, d.src_row, d.cells, d.header_cells,
+         list_position(d.header_cells, fc.source_header) AS pos
+  FROM data d JOIN feed_columns fc ON fc.feed = d.feed AND (fc.sheet IS NULL OR fc.sheet = d.src_sheet)
+  WHERE fc.role = 'amount_text'
+    AND d.feed IN (SELECT feed FROM feed_columns WHERE role = 'spill')
+),
+span AS (
+  SELECT *, coalesce(list_min(list_filter(range(pos + 1, 13), lambda i: header_cells[i] IS NOT NULL)), 13) AS nxt FROM sp
+),
+m AS (
+  SELECT src_file, src_sheet, src_row,
+         CASE WHEN list_bool_or(list_transform(cells[pos:nxt - 1], lambda x: x IS NOT NULL))
+              THEN array_to_string(list_transform(cells[pos:nxt - 1], lambda x: coalesce(x, '')), '') END AS raw
+  FROM span
+)
+SELECT src_file, src_sheet, src_row, raw,
+       CASE WHEN regexp_matches(raw, '{_AMOUNT_IN_TEXT}')
+            THEN CAST(replace(replace(regexp_extract(raw, '{_AMOUNT_IN_TEXT}', 0), '$', ''), ',', '') AS DECIMAL(18,2)) END AS amount,
+       nullif({_strip(f"regexp_replace(raw, '{_AMOUNT_IN_TEXT}', '', 'g')")}, '') AS action
+FROM m
+"""

@@ -341,3 +341,5 @@ SELECT {_CANON}, failed_checks FROM (
   )
 ) WHERE len(failed_checks) > 0
 """
+
+UNKNOWN_STATUS_CASES_SQL = _CV + f"SELECT {_CANON} FROM cv WHERE NOT {KNOWN_STATUS_SQL}"

@@ -33,6 +33,8 @@ PAIRS = {
     "join_first_match": (ex.join_first_match_query, ex.JOIN_FIRST_MATCH_SQL),
     "join_on_clean_key": (ex.join_on_clean_key_query, ex.JOIN_ON_CLEAN_KEY_SQL),
     "audit_value_maps": (ex.audit_value_maps_query, ex.AUDIT_VALUE_MAPS_SQL),
+    "sheets_without_header": (ex.sheets_without_header_query, ex.SHEETS_WITHOUT_HEADER_SQL),
+    "split_amount_text": (ex.split_amount_text_query, ex.SPLIT_AMOUNT_TEXT_SQL),
 }
 
 
