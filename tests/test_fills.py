@@ -71,3 +71,52 @@ def test_grouped_fill_matches_pandas(spark, sf):
             assert got[key] == expected, key
             checked += 1
     assert checked > 0
+
+
+def test_rollup_matches_pandas(spark, sf):
+    from decimal import Decimal
+
+    from claimlens.functions.amounts import parse_amount
+    from pyspark.sql import functions as F
+
+    got = {(r.src_file, tuple(r.group_values)): (r.claimed, r.assessed, r.paid, r.lines) for r in exports.rollup_claims_query(spark, sf).collect()}
+    t = exports.ExportTables(spark, sf)
+    filled = {}
+    for r in exports.grouped_filled(t).collect():
+        seen, rec = set(), []
+        for h, c in zip(r.header_cells, CELLS):
+            if h is not None and h not in seen:
+                seen.add(h)
+                rec.append((h, r[c]))
+        filled[(r.src_file, r.src_sheet, r.src_row)] = rec
+    cols = spark.read.parquet(f"{sf}/feed_columns.parquet").toPandas()
+    amount_dest = {
+        (r.feed, r.source_header): r.dest_column
+        for r in cols.itertuples()
+        if r.dest_column in ("amount_claimed", "amount_assessed", "amount_paid")
+    }
+    lines = {(r.src_file, r.src_sheet, r.src_row): r for r in spark.read.parquet(f"{sf}/export_lines.parquet").collect()}
+    dropped = {
+        (r.src_file, r.src_sheet, r.src_row)
+        for r in exports.drop_furniture_rows_query(spark, sf).select("src_file", "src_sheet", "src_row").collect()
+    }
+    texts = sorted({v for rec in filled.values() for _, v in rec if v is not None})
+    parsed = {
+        r.t: r.a
+        for r in spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_amount(F.col("t")).alias("a")).collect()
+    }
+    groups = {}
+    for key, rec in filled.items():
+        line = lines[key]
+        if key not in dropped or all(line[c] is None for c in CELLS):
+            continue
+        feed = line["feed"]
+        keys = tuple(v for h, v in rec if (feed, h) not in amount_dest)
+        sums = groups.setdefault((key[0], keys), [None, None, None, 0])
+        for h, v in rec:
+            dest = amount_dest.get((feed, h))
+            if dest and v is not None and parsed.get(v) is not None:
+                i = ["amount_claimed", "amount_assessed", "amount_paid"].index(dest)
+                sums[i] = (sums[i] or Decimal(0)) + parsed[v]
+        sums[3] += 1
+    assert {k: tuple(v) for k, v in groups.items()} == got
