@@ -38,12 +38,18 @@ def lookup_dimension_query(spark: SparkSession, root: str, strict: bool = False)
     states = read_table(spark, root, "violation_records").select("state_name").distinct()
     out = lookups.lookup_dimension(states, read_table(spark, root, "felony_thresholds"), read_table(spark, root, "state_agencies"))
     if strict:
-        missing = [r["state_name"] for r in out.filter(F.col("felony_theft_threshold").isNull()).select("state_name").collect()]
-        if missing:
-            raise MissingLookupError("no felony threshold for: " + ", ".join(sorted(missing)))
+        require_thresholds(out)
     return out
 
 
+def require_thresholds(lookup: DataFrame) -> None:
+    """Raise naming the case states without a felony threshold. Only those state names
+    (at most one row per state) reach the driver."""
+    missing = [r["state_name"] for r in lookup.filter(F.col("felony_theft_threshold").isNull()).select("state_name").collect()]
+    if missing:
+        raise MissingLookupError("no felony threshold for: " + ", ".join(sorted(missing)))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _CLEAN = r"regexp_replace({c}, '^\x{{FEFF}}?[\s\p{{Z}}]*|[\s\p{{Z}}]+$', '', 'g')"
