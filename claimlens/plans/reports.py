@@ -40,7 +40,7 @@ from claimlens.tables import read_table
 class ReportInputs:
     """The report population and amount rows of one data folder, built once per job."""
 
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark, self.root = spark, root
         records = read_table(spark, root, "violation_records")
         decided = decided_cases(records)
