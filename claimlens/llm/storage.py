@@ -1,0 +1,19 @@
+"""Cutting a plan's lineage with a table in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from claimlens.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back.
+
+    Later stages read the table instead of repeating the work, a lost executor costs only
+    its own tasks, and Spark knows the table's size when it chooses joins.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
