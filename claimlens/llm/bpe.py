@@ -43,25 +43,30 @@ class PairMerger:
         found = np.searchsorted(self.keys, key)
         return np.where(self.keys[found] == key, self.ranks[found] * width + at, NO_PAIR)
 
-    def merge(self, words: list[list[int]]) -> list[np.ndarray]:
-        """The token ids of each word after all merges."""
-        out: list[np.ndarray | None] = [None] * len(words)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        for i in np.flatnonzero(lengths < 2):
-            out[i] = np.array(words[i], np.int64)
+    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All words' token ids in a row, and how many each word has, after all merges.
+
+        ``symbols`` has the words' symbol ids in a row, ``lengths`` the number of each word's.
+        """
+        out = np.asarray(symbols, np.int64).copy()
+        starts = np.cumsum(lengths) - lengths
         for bits in range(1, int(lengths.max(initial=0)).bit_length() + 1):
             same = np.flatnonzero((lengths > 1 << (bits - 1)) & (lengths <= 1 << bits))
             step = max(1, CELLS >> bits)
             for k in range(0, len(same), step):
                 part = same[k : k + step]
-                for i, ids in zip(part, self._merge_rows([words[i] for i in part], lengths[part], 1 << bits)):
-                    out[i] = ids
-        return out
+                inside = np.arange(1 << bits) < lengths[part][:, None]
+                at = (starts[part][:, None] + np.arange(1 << bits))[inside]
+                rows = np.full(inside.shape, -1, np.int64)
+                rows[inside] = out[at]
+                out[at] = self._merge_rows(rows, lengths[part])[inside]
+        kept = np.concatenate([[0], np.cumsum(out >= 0)])
+        return out[out >= 0], kept[starts + lengths] - kept[starts]
 
-    def _merge_rows(self, words: list[list[int]], n: np.ndarray, width: int) -> list[np.ndarray]:
-        rows, cols = len(words), np.arange(width)
-        symbols = np.full((rows, width), -1, np.int64)
-        symbols[cols < n[:, None]] = np.concatenate([np.asarray(w, np.int64) for w in words])
+    def _merge_rows(self, symbols: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """One word of ``n`` symbols per row; a merge leaves its token on the left and -1 on the right."""
+        rows, width = symbols.shape
+        cols = np.arange(width)
         after = np.where(cols + 1 < n[:, None], cols + 1, -1)
         before = np.broadcast_to(cols - 1, (rows, width)).copy()
         tree = np.full((rows, 2 * width), NO_PAIR, np.int64)
@@ -93,6 +98,4 @@ class PairMerger:
                     node = node >> 1
                     tree[live, node] = np.minimum(tree[live, 2 * node], tree[live, 2 * node + 1])
             live = live[tree[live, 1] != NO_PAIR]
-        keep = symbols >= 0
-        flat, ends = symbols[keep], np.cumsum(keep.sum(1)).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+        return symbols

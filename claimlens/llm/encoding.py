@@ -38,6 +38,12 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+def cut_ids(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """The 32-bit ids of each word from all words' ids in a row."""
+    raw, ends = ids.astype("<i4").tobytes(), (4 * np.cumsum(counts)).tolist()
+    return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class ByteEncoder:
     """Encodes and decodes with one byte-level tokenizer file."""
 
@@ -57,7 +63,7 @@ class ByteEncoder:
             self.bytes[i] = bytes(map(byte_of.__getitem__, token)) if all(c in byte_of for c in token) else token.encode()
         for text, i in added.items():
             self.bytes[i] = text.encode()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _parts(self, text: str) -> Iterator[list[str] | int]:
         """Special token ids and lists of ordinary pieces, in text order."""
@@ -74,8 +80,9 @@ class ByteEncoder:
     def _learn(self, new: list[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for piece, ids in zip(new, self.merger.merge([self.symbols[np.frombuffer(p.encode(), np.uint8)] for p in new])):
-            self.known[piece] = ids.tolist()
+        raw = [piece.encode() for piece in new]
+        ids, counts = self.merger.merge(self.symbols[np.frombuffer(b"".join(raw), np.uint8)], np.fromiter(map(len, raw), np.int64))
+        self.known.update(zip(new, cut_ids(ids, counts)))
 
     def _look_up(self, parts: list[list[str] | int]) -> list[np.ndarray]:
         pieces = set().union(*(p for p in parts if isinstance(p, list)))
@@ -83,8 +90,8 @@ class ByteEncoder:
             if len(self.known) > REMEMBERED:
                 new = pieces
             self._learn(list(new))
-        ids = lambda p: itertools.chain.from_iterable(map(self.known.__getitem__, p)) if isinstance(p, list) else [p]
-        return [np.fromiter(ids(p), np.int32) for p in parts]
+        found = (b"".join(map(self.known.__getitem__, p)) if isinstance(p, list) else np.int32(p).tobytes() for p in parts)
+        return [np.frombuffer(ids, np.int32) for ids in found]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each whole text."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.arrow import text_pieces
 from claimlens.llm.bpe import PairMerger
-from claimlens.llm.encoding import byte_letters, tokenizer_file
+from claimlens.llm.encoding import byte_letters, cut_ids, tokenizer_file
 from claimlens.llm.storage import stored
 from claimlens.tables import read_table
 
@@ -33,17 +33,17 @@ CAPACITY = 2048
 # Length and number of a piece share one 64-bit integer, the number in this many bits.
 NUMBER_BITS = 47
 # Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
-# A word whose ids follow from its letters alone, with at most one closing mark.
-PLAIN = re.compile(r"([a-zà-öø-ÿ]+)([.,]?)")
+REMEMBERED = 800_000
+# Letters whose case and normal form involve no other letter.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class WordEncoder:
     """Token ids of texts whose tokenizer drops white space, remembered by word.
 
-    White space separates tokens, so a text's ids are those of its words in a row. Plain
-    lower-case words are merged in batches, any other word goes through the tokenizers
-    library.
+    White space separates tokens, so a text's ids are those of its words in a row. Words of
+    Latin letters with at most one closing mark are merged in batches, any other word goes
+    through the tokenizers library.
     """
 
     def __init__(self, path: str) -> None:
@@ -54,30 +54,36 @@ class WordEncoder:
         letters = byte_letters()
         self.inner = np.array([self.merger.vocab[c] for c in letters])
         self.last = np.array([self.merger.vocab[c + "</w>"] for c in letters])
+        self.marks = dict(zip([b"", b".", b","], self._library(["", ".", ","])))
         self.known: dict[bytes, bytes] = {}
 
     def _library(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
-        plain: dict[str, list[tuple[bytes, str]]] = defaultdict(list)
-        others = []
+        bases: dict[bytes, int] = {}
+        plain, base_of, marks, others = [], [], [], []
         for word in words:
-            # Lower-casing a special token's look-alike would turn it into that token.
-            text = word.decode()
-            if m := PLAIN.fullmatch(text.lower()):
-                plain[m[1]].append((word, m[2]))
-            else:
-                others.append(word)
-        symbols = []
-        for base in plain:
-            raw = np.frombuffer(base.encode(), np.uint8)
-            symbols.append(np.append(self.inner[raw[:-1]], self.last[raw[-1]]))
-        marks = dict(zip(["", ".", ","], self._library(["", ".", ","])))
-        for same, ids in zip(plain.values(), self.merger.merge(symbols)):
-            start = ids.astype("<u4").tobytes()
-            for word, mark in same:
-                self.known[word] = start + marks[mark]
+            base, mark = (word[:-1], word[-1:]) if word[-1:] in self.marks else (word, b"")
+            # Lower-casing only letters: a special token's look-alike must not become that token.
+            if not base.isalpha():
+                if not LATIN.fullmatch(text := base.decode()):
+                    others.append(word)
+                    continue
+                base = text.lower().encode()
+            base = base.lower()
+            if ids := self.known.get(base):
+                self.known[word] = ids + self.marks[mark]
+                continue
+            plain.append(word)
+            base_of.append(bases.setdefault(base, len(bases)))
+            marks.append(self.marks[mark])
+        lengths = np.fromiter(map(len, bases), np.int64, len(bases))
+        raw = np.frombuffer(b"".join(bases), np.uint8)
+        symbols, last = self.inner[raw], np.cumsum(lengths) - 1
+        symbols[last] = self.last[raw[last]]
+        ids = cut_ids(*self.merger.merge(symbols, lengths))
+        self.known.update((word, ids[k] + mark) for word, k, mark in zip(plain, base_of, marks))
         self.known.update(zip(others, self._library([w.decode() for w in others])))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:

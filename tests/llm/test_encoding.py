@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -46,4 +47,5 @@ def test_long_texts_are_split_in_stretches(monkeypatch):
 def test_merges_take_the_leftmost_of_the_lowest_rank():
     vocab = {x: i for i, x in enumerate(["a", "b", "ab", "aa", "aba"])}
     merger = PairMerger(vocab, [["a", "a"], ["a", "b"], ["ab", "a"]])
-    assert [x.tolist() for x in merger.merge([[0, 0, 0, 1], [0, 1, 0], [], [1]])] == [[3, 2], [4], [], [1]]
+    ids, counts = merger.merge(np.array([0, 0, 0, 1, 0, 1, 0, 1]), np.array([4, 3, 0, 1]))
+    assert ids.tolist() == [3, 2, 4, 1] and counts.tolist() == [2, 1, 0, 1]
