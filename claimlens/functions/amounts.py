@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlens.functions.common import col_of
+from claimlens.functions.common import col_of, strip_space
 
 MONEY = "decimal(18,2)"
 
 # A token of a free-text amount: a run of digits, commas and points, optionally followed
 # by a lower-case thousand (k) or million (m) suffix, at the start of the text or after
 # white space or a dollar sign. Group 2 is the token.
-AMOUNT_TOKEN = r"(^|[\s$])([0-9.,]+[km]?)"
+AMOUNT_TOKEN = r"(^|[\s\p{Z}$])([0-9.,]+[km]?)"
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 # One dollar amount with well-formed thousands groups, the most common cell shape.
 SINGLE_DOLLAR = r"^\$?[0-9]{1,3}(,[0-9]{3})*(\.[0-9]+)?$"
@@ -45,9 +45,9 @@ def parse_amount(c) -> Column:
     even to cents; null when nothing parses.
     """
     c = col_of(c)
-    trimmed = F.trim(c)
+    trimmed = strip_space(c)
     plain = trimmed.try_cast("decimal(30,8)")
-    tokens = F.regexp_extract_all(c, F.lit(AMOUNT_TOKEN), 2)
+    tokens = F.regexp_extract_all(trimmed, F.lit(AMOUNT_TOKEN), 2)
 
     def number(tok: Column) -> Column:
         return F.regexp_replace(F.regexp_replace(tok, ",", ""), "[km]$", "")

@@ -28,7 +28,7 @@ CENTURY_PIVOT = 68
 _MDY4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _MDY2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
 _ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_ISO_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+_ISO_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-5][0-9])$"
 _DMON = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
 _MONTH_DY = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
 _SERIAL = r"^[0-9]{5}$"

@@ -172,23 +172,13 @@ def case_totals_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_amount_audit_query(spark: SparkSession, root: str) -> DataFrame:
-    """Won cases without any amount (outside the detached-amount state), and won amount
-    rows, detached rows included, with at least one amount. Both populations are tagged
-    and counted in one aggregation."""
-    won = _base(spark, root).won()
+    """Won cases without any amount (outside the detached-amount state, whose cases are
+    replaced by amount rows without an outcome), and won cases with at least one."""
     none = F.coalesce("amount_claimed", "amount_assessed", "amount_paid").isNull()
-    amounts = substitute_detached_amounts(won, read_table(spark, root, "detached_amounts"))
-    tagged = won.select(
-        F.lit(True).alias("_won"),
-        (none & (F.col("state_name") != DETACHED_AMOUNT_STATE)).alias("_none"),
-        F.lit(None).cast("boolean").alias("_some"),
-    ).unionByName(
-        amounts.select(F.lit(None).cast("boolean").alias("_won"), F.lit(None).cast("boolean").alias("_none"), (~none).alias("_some"))
-    )
-    t = tagged.agg(
-        F.count("_won").alias("won_cases"),
-        F.count_if(F.col("_none")).alias("no_amount_cases"),
-        F.count_if(F.col("_some")).alias("at_least_one_amount_cases"),
+    t = _base(spark, root).won().agg(
+        F.count(F.lit(1)).alias("won_cases"),
+        F.count_if(none & (F.col("state_name") != DETACHED_AMOUNT_STATE)).alias("no_amount_cases"),
+        F.count_if(~none).alias("at_least_one_amount_cases"),
     )
     return t.select(
         "won_cases", "no_amount_cases",
@@ -222,7 +212,9 @@ def summarize(df: DataFrame, by: list[str], value: str, exact_money: bool = True
     never gathers a group's values in one task."""
     keys = by or ["_all"]
     src = df if by else df.withColumn("_all", F.lit(0))
-    main = src.groupBy(*keys).agg(*summary_aggs(value, exact_money))
+    aggs = summary_aggs(value, exact_money)
+    # A global aggregate has a row even without input.
+    main = src.groupBy(*by).agg(*aggs) if by else src.agg(*aggs).withColumn("_all", F.lit(0))
     q = exact_quantiles(src, keys, value, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     out = main.join(q, keys, "left")
     cols = [*by, "count"] + (["sum"] if with_sum else []) + ["mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -494,7 +486,7 @@ t AS (
   SELECT CAST(count(*) AS BIGINT) AS won_cases,
          CAST(count(*) FILTER (WHERE state_name <> 'Texas' AND amount_claimed IS NULL AND amount_assessed IS NULL
                                 AND amount_paid IS NULL) AS BIGINT) AS no_amount_cases,
-         CAST((SELECT count(*) FROM won_amt WHERE coalesce(amount_claimed, amount_assessed, amount_paid) IS NOT NULL)
+         CAST(count(*) FILTER (WHERE coalesce(amount_claimed, amount_assessed, amount_paid) IS NOT NULL)
               AS BIGINT) AS at_least_one_amount_cases
   FROM dec WHERE outcome
 )

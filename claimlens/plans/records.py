@@ -158,8 +158,10 @@ def filter_cases(records: DataFrame, states: Sequence[str] | None = None, exclud
     return records.filter(keep)
 
 
-def filter_cases_query(spark: SparkSession, root: str) -> DataFrame:
-    return filter_cases(_records(spark, root))
+def filter_cases_query(
+    spark: SparkSession, root: str, states: Sequence[str] | None = None, excluded_status: str = "open"
+) -> DataFrame:
+    return filter_cases(_records(spark, root), states, excluded_status)
 
 
 def dedupe_all(records: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ def merge_validate_records_query(
     target = out or work_dir(spark, "merge_validate_records")
     merge_feeds([_records(spark, root)]).write.mode("error").parquet(f"{target}/merged")
     merged = spark.read.parquet(f"{target}/merged")
-    write_canonical_csv(merged, f"{target}/merged_csv")
+    write_canonical_csv(merged, f"{target}/merged_csv", single_file=False)
     report = validation_report(merged)
     if strict:
         raise_on_failure(report)

@@ -39,10 +39,25 @@ CSV_READ_OPTIONS = {
 TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CANONICAL_COLUMNS])
 
 
+def exact_decimal_text(value: F.Column) -> F.Column:
+    """The shortest digits of a double with any exponent written out as zeros."""
+    text = value.cast("string")
+    sign, digits = F.regexp_extract(text, "^-", 0), F.regexp_replace(F.regexp_extract(text, "^-?([0-9.]+)", 1), r"\.", "")
+    point = F.instr(F.regexp_extract(text, "^-?([0-9.]+)", 1), ".") - 1
+    point = point + F.coalesce(F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    large = F.rpad(digits, point, "0")
+    inside = F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))
+    return F.concat(sign, F.when(point <= 0, small).when(point >= F.length(digits), large).otherwise(inside))
+
+
 def plain_decimal_text(c) -> F.Column:
-    """A double as plain decimal text without exponent or trailing zeros; NaN is null."""
-    text = nan_to_null(c).cast("decimal(38,10)").cast("string")
-    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    """A double as decimal text that reads back to the same double: plain up to ten
+    decimals, the shortest exact form for anything finer or larger. NaN is null."""
+    value = nan_to_null(c)
+    text = value.try_cast("decimal(38,10)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(plain.try_cast("double") == value, plain).otherwise(exact_decimal_text(value))
 
 
 def as_csv_text(df: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.amounts import nan_to_null
-
 from claimlens.session import work_dir
-from claimlens.streaming.ingest import record_stream
+from claimlens.streaming.ingest import record_files, record_stream
 
 COVERAGE_SCHEMA = "state_name string, rows bigint, with_claimed bigint, with_assessed bigint, with_paid bigint, provides_assessed_or_paid boolean"
 
@@ -48,14 +47,12 @@ def start_coverage(stream: DataFrame, out: str, checkpoint: str, available_now:
 
 def streaming_state_coverage_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = out or work_dir(spark, "streaming_state_coverage")
-    q = start_coverage(record_stream(spark, root, "violation_records*.parquet"), f"{target}/coverage", f"{target}/checkpoint")
+    q = start_coverage(record_stream(spark, record_files(root)), f"{target}/coverage", f"{target}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(COVERAGE_SCHEMA).parquet(f"{target}/coverage")
 
 
 
-
-
 # Reference SQL: the per-state counts over the whole table.
 STREAMING_STATE_COVERAGE_SQL = """
 SELECT state_name, CAST(count(*) AS BIGINT) AS rows,

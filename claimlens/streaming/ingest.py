@@ -15,9 +15,10 @@ from claimlens.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA
 from claimlens.session import work_dir
 
 
-def record_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Canonical record files under ``landing`` (names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(CANONICAL_SCHEMA).option("pathGlobFilter", pattern)
+def record_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Canonical record files as a stream. ``landing`` is a folder, or a path pattern that
+    matches files, folders of files, or both."""
+    reader = spark.readStream.schema(CANONICAL_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
@@ -32,23 +33,24 @@ def start_ingest(stream: DataFrame, merged: str, checkpoint: str, available_now:
     return writer.start(merged)
 
 
-def ingest_folder(
-    spark: SparkSession, landing: str, out: str, pattern: str = "*.parquet", files_per_batch: int | None = None
-) -> DataFrame:
+def ingest_folder(spark: SparkSession, landing: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingest everything currently in ``landing`` into ``out``/merged (checkpoint under
     ``out``/checkpoint) and return the merged table. Calling it again with the same
     ``out`` picks up only files that arrived since."""
-    q = start_ingest(record_stream(spark, landing, pattern, files_per_batch), f"{out}/merged", f"{out}/checkpoint")
+    q = start_ingest(record_stream(spark, landing, files_per_batch), f"{out}/merged", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(CANONICAL_SCHEMA).parquet(f"{out}/merged")
 
 
+def record_files(root: str) -> str:
+    """Pattern of the violation records under ``root``, be they one file, several or folders of part files."""
+    return f"{root.rstrip('/')}/violation_records*.parquet"
+
+
 def incremental_record_ingest_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The violation records of ``root`` ingested as a stream into a merged table."""
     target = out or work_dir(spark, "incremental_record_ingest")
-    return ingest_folder(spark, root, target, pattern="violation_records*.parquet")
-
-
+    return ingest_folder(spark, record_files(root), target)
 
 
 

@@ -13,6 +13,7 @@ CASE_TABLES = [
     "export_lines",
     "feed_specs",
     "feed_columns",
+    "feed_sheets",
     "value_maps",
     "coded_claims",
     "detached_amounts",

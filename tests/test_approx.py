@@ -1,6 +1,6 @@
 """Approximate per-state quantiles stay within a 1% rank error of the exact ranks."""
 
-from conftest import duck
+from table_sql import duck
 
 from claimlens.plans import national
 from claimlens.plans.case_sql import CASES_CTE, DETACHED_CTE, WON_AMOUNTS_CTE, with_ctes

@@ -1,7 +1,7 @@
 """Export-line jobs against their reference SQL in DuckDB over the same tables."""
 
 import pytest
-from conftest import assert_same, duck
+from table_sql import assert_same, duck
 
 from claimlens.plans import exports as ex
 

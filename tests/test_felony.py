@@ -1,4 +1,4 @@
-from conftest import assert_same, duck
+from table_sql import assert_same, duck
 
 from claimlens.plans import felony
 
