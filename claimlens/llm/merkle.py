@@ -100,11 +100,12 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     links = stored(following(docs), "following")
     docs = docs.withColumn("fingerprint", fingerprint(F.col("text")))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    ahead = docs.withColumnRenamed("doc_id", "next_id").join(links, "next_id").select(
-        "doc_id",
-        "n_chars",
-        F.substring(F.col("text"), F.lit(1), half).alias("beginning"),
-        F.col("fingerprint").alias("next_fingerprint"),
+    # Both joins shuffle the same columns by doc_id, so Spark writes that shuffle once.
+    ahead = docs.alias("after").join(links.alias("link"), F.col("after.doc_id") == F.col("link.next_id")).select(
+        "link.doc_id",
+        "link.n_chars",
+        F.substring(F.col("after.text"), F.lit(1), half).alias("beginning"),
+        F.col("after.fingerprint").alias("next_fingerprint"),
     )
     own = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - half).cast("int"))
     edited = docs.join(ahead, "doc_id").withColumn("edited", F.concat(own, "beginning"))
