@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 # Bytes of text turned into Python objects at a time; one longer text forms a piece alone.
 PIECE_BYTES = 1 << 22
@@ -26,3 +27,15 @@ def list_array(values: np.ndarray, lengths: list[int] | np.ndarray, kind: pa.Dat
     """One list per row from all rows' values in a single array."""
     ends = np.concatenate([[0], np.cumsum(np.asarray(lengths, np.int64))]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, kind))
+
+
+def packed(values: np.ndarray) -> bytes:
+    """A long array of numbers for a binary column: its bytes by significance, compressed."""
+    planes = values.view(np.uint8).reshape(len(values), -1).T
+    return zstandard.ZstdCompressor(1).compress(planes.tobytes())
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``packed`` turned into ``data``."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()

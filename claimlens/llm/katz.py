@@ -1,4 +1,4 @@
-"""A Katz backoff language model over words, counted, stored and applied with joins.
+"""A Katz backoff language model over words, counted and applied block by block.
 
 A token's probability after the word before it is its Good-Turing discounted count there, if
 the pair occurs in the training texts. Otherwise it is the token's own probability, times
@@ -7,18 +7,24 @@ freed. Single words back off to one event for all unknown words, so each distrib
 the known words, the end of a text and the unknown word adds up to 1 exactly.
 
 Words are lower-cased (A to Z) and identified by 64-bit hashes; a text's last token is its end.
+
+Documents are held in blocks of a few million tokens. For each level of the model a block
+sends every distinct key once, with what it adds to the key's sum, and gets the sum over all
+blocks back. So a very common word or pair costs one entry per block, and the model is
+stored in tables that hold for each block the part of it that its texts need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.arrow import text_pieces
+from claimlens.llm.arrow import list_array, packed, text_pieces, unpacked
 from claimlens.llm.features import MIX, Texts
 from claimlens.llm.storage import stored
 from claimlens.llm.training import held_out
@@ -26,107 +32,216 @@ from claimlens.tables import read_table
 
 # Counts up to this one are discounted.
 DISCOUNTED = 5
+# The hash of a text's end; as the least one it is word 0 of every block.
 END = 0
+# Tokens at which a block is closed.
+BLOCK_TOKENS = 1 << 22
+
+
+def token_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' tokens in a row, and each text's number of tokens."""
+    own = Texts([t.lower() for t in texts])
+    lengths = own.n_words + 1
+    stream = np.full(int(lengths.sum()), END, np.uint64)
+    inside = np.ones(len(stream), bool)
+    inside[np.cumsum(lengths) - 1] = False
+    stream[inside] = own.hashes
+    return stream, lengths
 
 
-def token_pairs(docs: DataFrame) -> DataFrame:
-    """How often (``n``) each ``token`` follows each ``before`` in each document.
+def token_blocks(docs: DataFrame, size: int = BLOCK_TOKENS) -> DataFrame:
+    """``docs`` as one row per block: its documents, its distinct ``words`` and its ``tokens`` as places among them.
 
-    The first token follows END. A null or empty text consists of END alone.
+    Long lists of numbers are ``packed``, so Spark moves each as one value.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        parts: list[tuple] = []
+
+        def closed() -> pa.RecordBatch:
+            ids, held, streams, lengths = zip(*parts)
+            words, tokens = np.unique(np.concatenate(streams), return_inverse=True)
+            one_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            lists = map(one_list, [pa.concat_arrays(ids), pa.concat_arrays(held), pa.array(np.concatenate(lengths), pa.int32())])
+            numbers = [pa.array([packed(x)], pa.binary()) for x in (words, tokens.astype(np.int32))]
+            return pa.RecordBatch.from_arrays([pa.array([number]), *lists, *numbers], ["block", "doc_ids", "held", "lengths", "words", "tokens"])
+
         for batch in batches:
             at = 0
             for piece in text_pieces(batch["text"]):
-                own = Texts([t.lower() for t in piece])
-                last = np.cumsum(own.n_words + 1) - 1
-                tokens = np.full(len(own.hashes) + len(piece), END, np.uint64)
-                tokens[np.delete(np.arange(len(tokens)), last)] = own.hashes
-                before = np.concatenate([[np.uint64(END)], tokens[:-1]])
-                owner = np.repeat(np.arange(len(piece)), own.n_words + 1)
-                mixed = (before * MIX ^ (before >> np.uint64(31))) * MIX + tokens * np.uint64(3) + owner.astype(np.uint64) * MIX
-                _, first, n = np.unique(mixed, return_index=True, return_counts=True)
-                docs_at = pa.array(at + owner[first])
-                arrays = [batch[c].take(docs_at) for c in ("doc_id", "held_out")]
-                arrays += [pa.array(x[first].view(np.int64)) for x in (before, tokens)] + [pa.array(n)]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "held_out", "before", "token", "n"])
+                own = (batch[c].slice(at, len(piece)) for c in ("doc_id", "held_out"))
+                parts.append((*own, *token_stream(piece)))
                 at += len(piece)
+                if sum(len(p[2]) for p in parts) >= size:
+                    yield closed()
+                    parts, number = [], number + 1
+        if parts:
+            yield closed()
+
+    schema = f"block long, doc_ids array<{key}>, held array<boolean>, lengths array<int>, words binary, tokens binary"
+    return docs.select("doc_id", "held_out", "text").mapInArrow(blocks, schema)
+
+
+class Block:
+    """A row of ``token_blocks``, perhaps with sums joined to it."""
+
+    def __init__(self, row: dict[str, pa.Scalar]) -> None:
+        self.row = row
+        self.words, self.tokens = unpacked(row["words"].as_py(), np.uint64), unpacked(row["tokens"].as_py(), np.int32)
+        self.lengths = row["lengths"].values.to_numpy()
+        self.trained = np.repeat(row["held"].values.to_numpy(zero_copy_only=False) == 0, self.lengths)
+
+    def sums(self, column: str) -> np.ndarray:
+        """The sums that ``summed`` has stored in a column."""
+        return np.concatenate([unpacked(x, np.float64) for x in self.row[column].as_py()])
+
+    def find_pairs(self) -> None:
+        """Set each distinct pair's ``before``, ``token``, ``hashes`` and training count ``own``, and each token's pair in ``which``."""
+        previous = np.concatenate([[0], self.tokens[:-1]])
+        mixed = (self.words * MIX ^ (self.words >> np.uint64(31)))[previous] * MIX + (self.words * np.uint64(3))[self.tokens]
+        self.hashes, self.which = np.unique((mixed ^ (mixed >> np.uint64(32))) * MIX, return_inverse=True)
+        place = np.empty(len(self.hashes), np.int64)
+        place[self.which] = np.arange(len(self.which))
+        self.before, self.token = previous[place], self.tokens[place]
+        self.own = np.bincount(self.which, self.trained, len(place))
+
+
+def per_block(blocks: DataFrame, use: Callable[[Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield from use(Block({c: batch[c][k] for c in batch.schema.names}))
 
-    return docs.select("doc_id", "held_out", "text").mapInArrow(pairs, f"doc_id {key}, held_out boolean, before long, token long, n long")
+    return blocks.mapInArrow(apply, schema)
 
 
-def discounts(counts: DataFrame) -> list[float]:
-    """Good-Turing factors for the counts 1 to DISCOUNTED in column ``n``.
+def summed(blocks: DataFrame, entries: Callable[[Block], tuple[np.ndarray, np.ndarray]], ranges: int, name: str) -> DataFrame:
+    """For each ``block`` the sums over all blocks, in column ``name``, of the values of its keys.
+
+    ``entries`` gives a block's distinct keys in ascending order, and a row of values for each.
+    Keys meet in ``ranges`` equal ranges of hashes, whose tasks each see about one block's worth.
+    ``kinds`` holds, for the keys first summed up in the row, the sum of their first values, the
+    number of those above 0, and how many are 1, 2 and so on to DISCOUNTED + 1.
+    """
+    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
+
+    def send(block: Block) -> Iterator[pa.RecordBatch]:
+        keys, values = entries(block)
+        edges = [0, *np.searchsorted(keys, bounds), len(keys)]
+        for k, (a, b) in enumerate(zip(edges, edges[1:])):
+            if a < b:
+                numbers = [pa.array([packed(x)], pa.binary()) for x in (keys[a:b], values[a:b].ravel())]
+                yield pa.RecordBatch.from_arrays([pa.array([block.row["block"].as_py()]), pa.array([k], pa.int32()), *numbers], ["block", "range", "keys", "values"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = [unpacked(x.as_py(), np.uint64) for x in rows["keys"]]
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        values = np.concatenate([unpacked(x.as_py(), np.float64) for x in rows["values"]]).reshape(len(which), -1)
+        sums = np.column_stack([np.bincount(which, v, len(distinct)) for v in values.T])
+        n = sums[:, 0]
+        kinds = np.zeros((rows.num_rows, DISCOUNTED + 3))
+        kinds[0] = [n.sum(), (n > 0).sum(), *((n == r).sum() for r in range(1, DISCOUNTED + 2))]
+        back = [packed(sums[x].ravel()) for x in np.split(which, np.cumsum([len(x) for x in keys])[:-1])]
+        columns = [pa.array(back, pa.binary()), list_array(kinds.ravel(), [kinds.shape[1]] * len(kinds), pa.float64())]
+        return pa.Table.from_arrays([rows["block"], rows["range"], *columns], ["block", "range", "sums", "kinds"])
+
+    sent = per_block(blocks, send, "block long, range int, keys binary, values binary")
+    found = sent.groupBy("range").applyInArrow(add, "block long, range int, sums binary, kinds array<double>")
+    in_order = F.array_sort(F.collect_list(F.struct("range", "sums")))
+    kinds = F.array(*(F.sum(F.col("kinds")[k]) for k in range(DISCOUNTED + 3)))
+    return stored(found.groupBy("block").agg(in_order["sums"].alias(name), kinds.alias("kinds")), name)
+
+
+def kinds_of(sums: DataFrame) -> list[float]:
+    """The total of the counts in ``sums``, the number of counted keys, and how many have a count of 1, 2 and so on."""
+    return [x or 0.0 for x in sums.agg(*(F.sum(F.col("kinds")[k]) for k in range(DISCOUNTED + 3))).first()]
+
+
+def discounts(kinds: list[float]) -> np.ndarray:
+    """What Good-Turing estimates leave of the counts 0 to DISCOUNTED; ``kinds`` has how many keys have 1, 2 and so on.
 
     Where too few counts of counts give no factor between 0 and 1, half a count is taken off.
     """
-    kinds = {r["n"]: r["count"] for r in counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-    beyond = (DISCOUNTED + 1) * kinds.get(DISCOUNTED + 1, 0) / max(kinds.get(1, 0), 1)
-    found = []
+    beyond = (DISCOUNTED + 1) * kinds[DISCOUNTED] / max(kinds[0], 1)
+    left = [0.0]
     for r in range(1, DISCOUNTED + 1):
-        turned = (r + 1) * kinds.get(r + 1, 0) / (r * kinds[r]) if kinds.get(r) else 0
+        turned = (r + 1) * kinds[r] / (r * kinds[r - 1]) if kinds[r - 1] else 0
         factor = (turned - beyond) / (1 - beyond) if beyond < 1 else 0
-        found.append(factor if 0 < factor < 1 else 1 - 0.5 / r)
-    return found
+        left.append(r * factor if 0 < factor < 1 else r - 0.5)
+    return np.array(left)
 
 
-def discounted(n: Column, factors: list[float]) -> Column:
-    """The count that is left of ``n``."""
-    return n * F.coalesce(F.element_at(F.array(*map(F.lit, factors)), F.when(n <= DISCOUNTED, n.cast("int"))), F.lit(1.0))
+def discounted(n: np.ndarray, left: np.ndarray) -> np.ndarray:
+    return np.where(n <= DISCOUNTED, left[np.minimum(n, DISCOUNTED).astype(np.int64)], n)
 
 
-def word_model(pairs: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """``token``, ``n`` and ``p`` of every training token, and the totals of the model.
+def with_room(total: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """``total``, and one token more where no count is discounted, to leave room for unseen ones."""
+    return total + (total - kept < 1e-9 * np.maximum(total, 1))
 
-    The totals are the number of tokens ``N``, of distinct ones ``V`` and the probability
-    ``unknown`` of any other word. If no count is discounted, one token more is reckoned
-    with, so that ``unknown`` is never 0.
-    """
-    counts = stored(pairs.where("not held_out").groupBy("token").agg(F.sum("n").alias("n")), "word_counts")
-    factors = discounts(counts)
-    left = F.coalesce(F.sum(discounted(F.col("n"), factors)), F.lit(0.0))
-    total, distinct, seen = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), left).first()
-    room = total + (1 if total - seen < 1e-9 * max(total, 1) else 0)
-    words = counts.withColumn("p", discounted(F.col("n"), factors) / F.lit(float(room)))
-    return words, {"N": total, "V": distinct, "unknown": 1 - seen / room}
-
-
-def pair_model(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``p`` of every training pair, and each known context's ``backoff`` weight."""
-    counts = stored(pairs.where("not held_out").groupBy("before", "token").agg(F.sum("n").alias("n")), "pair_counts")
-    counts = counts.withColumn("kept", discounted(F.col("n"), discounts(counts)))
-    lower = counts.join(words.select("token", "p"), "token")
-    contexts = lower.groupBy("before").agg(F.sum("n").alias("total"), F.sum("kept").alias("kept"), F.sum("p").alias("lower"))
-    # Where no count is discounted, one token more leaves room for unseen ones.
-    room = F.col("total") + F.when(F.col("total") - F.col("kept") < 1e-9 * F.col("total"), 1).otherwise(0)
-    contexts = contexts.withColumn("room", room).withColumn("backoff", (1 - F.col("kept") / F.col("room")) / (1 - F.col("lower")))
-    contexts = stored(contexts.select("before", "room", "backoff"), "context_weights")
-    seen = counts.join(contexts, "before").select("before", "token", (F.col("kept") / F.col("room")).alias("p_pair"))
-    return seen, contexts.select("before", "backoff")
-
-
-def language_scores(docs: DataFrame) -> DataFrame:
+
+def language_scores(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """The base-10 log probability of every text, learnt from the rows not ``held_out``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``held_out``. ``base_score`` is that of a model of
+    ``docs`` has ``doc_id``, ``text`` and ``held_out`` (null: false); each row gets a row, repeated
+    ones too. A null or empty text consists of its end alone. ``base_score`` is that of a model of
     single words with half a count added to each; without training texts every token is unknown.
+    Larger blocks exchange less and take more memory.
     """
-    pairs = stored(token_pairs(docs), "token_pairs")
-    words, totals = word_model(pairs)
-    seen, contexts = pair_model(pairs, words)
-    known = pairs.join(words.withColumnRenamed("n", "c"), "token", "left").join(seen, ["before", "token"], "left").join(contexts, "before", "left")
-    alone = F.coalesce("p", F.lit(totals["unknown"]))
-    p = F.coalesce("p_pair", F.coalesce("backoff", F.lit(1.0)) * alone)
-    base = (F.coalesce("c", F.lit(0)) + 0.5) / (totals["N"] + 0.5 * (totals["V"] + 1))
-    return known.groupBy("doc_id", "held_out").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(totals["N"]).cast("long").alias("train_tokens"),
-        F.sum(F.col("n") * F.log10(base)).alias("base_score"),
-        F.sum(F.col("n") * F.log10(p)).alias("score"),
-    )
+    blocks = stored(token_blocks(docs.withColumn("held_out", F.coalesce("held_out", F.lit(False))), block_tokens), "token_blocks")
+    ranges = max(blocks.count(), 1)
+
+    def words_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        return block.words, np.bincount(block.tokens, block.trained, len(block.words))[:, None]
+
+    word_counts = summed(blocks, words_of, ranges, "word_counts")
+    total, distinct, *kinds = kinds_of(word_counts)
+    word_left = discounts(kinds)
+    seen = total - sum(n * (r + 1 - word_left[r + 1]) for r, n in enumerate(kinds[:DISCOUNTED]))
+    room = float(with_room(np.array(total), np.array(seen)))
+    unknown = 1 - seen / room
+
+    def pairs_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        block.find_pairs()
+        return block.hashes, block.own[:, None]
+
+    pair_counts = summed(blocks, pairs_of, ranges, "pair_counts")
+    pair_left = discounts(kinds_of(pair_counts)[2:])
+    counted = blocks.join(word_counts.drop("kinds"), "block").join(pair_counts.drop("kinds"), "block")
+
+    def contexts_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """What the pairs after each word keep, and their tokens' own probability; blocks share a pair by its count."""
+        block.find_pairs()
+        n, c = block.sums("pair_counts"), block.sums("word_counts")
+        share = block.own / np.maximum(n, 1)
+        values = (discounted(n, pair_left), discounted(c, word_left)[block.token] / room)
+        return block.words, np.column_stack([np.bincount(block.before, share * v, len(c)) for v in values])
+
+    contexts = summed(counted, contexts_of, ranges, "context_sums")
+
+    def score(block: Block) -> Iterator[pa.RecordBatch]:
+        block.find_pairs()
+        n, c = block.sums("pair_counts"), block.sums("word_counts")
+        kept, lower = block.sums("context_sums").reshape(-1, 2).T
+        # Every token but an end is followed by one token, and every text starts after an end.
+        rooms = with_room(c, kept)
+        backoff = np.where(c > 0, (1 - kept / rooms) / (1 - lower), 1.0)
+        alone = np.where(c > 0, discounted(c, word_left) / room, unknown)
+        p = np.where(n > 0, discounted(n, pair_left) / rooms[block.before], backoff[block.before] * alone[block.token])
+        base = np.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))
+        starts = np.cumsum(block.lengths) - block.lengths
+        per_text = lambda values: pa.array(np.add.reduceat(values, starts))
+        known = per_text((c > 0)[block.tokens].astype(np.int64))
+        trained = pa.array(np.full(len(starts), int(total)))
+        ids, held = block.row["doc_ids"].values, block.row["held"].values
+        columns = [ids, held, pa.array(block.lengths, pa.int64()), known, trained, per_text(base[block.tokens]), per_text(np.log10(p)[block.which])]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {key}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return per_block(counted.join(contexts.drop("kinds"), "block"), score, schema)
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:

@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame
 
 from claimlens.session import work_dir
 
+# Deletes a query's shuffle files when the query ends, rather than when the driver next collects garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back.
 
     Later stages read the table instead of repeating the work, a lost executor costs only
-    its own tasks, and Spark knows the table's size when it chooses joins.
+    its own tasks, and Spark knows the table's size when it chooses joins. The shuffle files
+    of the write are deleted with its end.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

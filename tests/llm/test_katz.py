@@ -1,4 +1,4 @@
-"""The backoff model against plain counting, and its distributions against a sum of 1."""
+"""The backoff model against a plain one, whose distributions are checked against a sum of 1."""
 
 import math
 import random
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimlens.llm import katz
 
 SCHEMA = "doc_id long, text string, held_out boolean, n long, token string"
+END = None
 
 
 @pytest.fixture(scope="module")
@@ -18,33 +19,64 @@ def docs(spark):
     words = [f"w{k}" for k in range(60)]
     rows = [(k, " ".join(pick.choices(words, range(60, 0, -1), k=pick.randrange(40))), k % 5 == 1) for k in range(150)]
     rows += [(500, None, False), (501, "", True), (502, "Never SEEN w1\x0bw2 ż", True), (503, "w1 W2 w1 w2", False), (503, "w1 W2 w1 w2", False)]
-    return spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)
+    rows += [(None, "w3 w4", None), (504, "only here", False)]
+    return spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA).repartition(3)
 
 
-def test_counts_and_base_score(docs):
+def tokens(text):
+    return [*(text or "").lower().encode().split(), END]
+
+
+def remaining(counts):
+    """Good-Turing estimates by their definition, with half a count off where they fail."""
+    kinds = Counter(counts.values())
+    beyond = 6 * kinds[6] / max(kinds[1], 1)
+    left = {}
+    for key, r in counts.items():
+        factor = ((r + 1) * kinds[r + 1] / (r * kinds[r]) - beyond) / (1 - beyond) if beyond < 1 else 0
+        left[key] = r if r > 5 else r * factor if 0 < factor < 1 else r - 0.5
+    return left
+
+
+def plain_model(texts):
+    """``p(before, token)`` by the textbook, for a corpus that discounts leave room in."""
+    single, pair = Counter(), Counter()
+    for text in texts:
+        own = tokens(text)
+        single.update(own)
+        pair.update(zip([END, *own], own))
+    alone = {t: n / single.total() for t, n in remaining(single).items()}
+    unknown = 1 - sum(alone.values())
+    kept = remaining(pair)
+    after = {b: [t for a, t in pair if a == b] for b in single}
+
+    def p(before, token):
+        if before not in single:
+            return alone.get(token, unknown)
+        own = sum(kept[before, t] for t in after[before])
+        room = single[before] + (single[before] - own < 1e-9)
+        if (before, token) in pair:
+            return kept[before, token] / room
+        return (1 - own / room) / (1 - sum(alone[t] for t in after[before])) * alone.get(token, unknown)
+
+    for before in [*single, b"new"]:
+        assert sum(p(before, t) for t in [*single, b"new"]) == pytest.approx(1)
+    return single, p
+
+
+@pytest.mark.parametrize("block_tokens", [katz.BLOCK_TOKENS, 1])
+def test_against_a_plain_model(docs, block_tokens):
     rows = docs.collect()
-    split = {id(r): [*(r.text or "").lower().encode().split(), None] for r in rows}
-    counts = Counter(t for r in rows if not r.held_out for t in split[id(r)])
-    total = sum(counts.values())
-    found = {r.doc_id: r for r in katz.language_scores(docs).collect()}
-    for r in rows[:-2]:
-        own, tokens = found[r.doc_id], split[id(r)]
-        assert (own.n_tokens, own.n_known, own.train_tokens) == (len(tokens), sum(t in counts for t in tokens), total)
-        wanted = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens)
-        assert own.base_score == pytest.approx(wanted)
-        assert own.score < 0 or len(tokens) == 1
-
-
-def test_every_context_adds_up_to_one(docs):
-    pairs = katz.token_pairs(docs).cache()
-    words, totals = katz.word_model(pairs)
-    single = {r.token: r.p for r in words.collect()}
-    assert sum(single.values()) + totals["unknown"] == pytest.approx(1)
-    seen, contexts = katz.pair_model(pairs, words)
-    pair = {(r.before, r.token): r.p_pair for r in seen.collect()}
-    for before, backoff in contexts.collect():
-        total = sum(pair.get((before, t), backoff * p) for t, p in single.items()) + backoff * totals["unknown"]
-        assert total == pytest.approx(1)
+    single, p = plain_model([r.text for r in rows if not r.held_out])
+    scored = katz.language_scores(docs, block_tokens).collect()
+    assert sorted(str(r.doc_id) for r in scored) == sorted(str(r.doc_id) for r in rows)
+    found = {r.doc_id: r for r in scored}
+    for r in rows:
+        own, stream = found[r.doc_id], tokens(r.text)
+        assert (own.n_tokens, own.n_known, own.train_tokens) == (len(stream), sum(t in single for t in stream), single.total())
+        base = sum(math.log10((single[t] + 0.5) / (single.total() + 0.5 * (len(single) + 1))) for t in stream)
+        assert own.base_score == pytest.approx(base)
+        assert own.score == pytest.approx(sum(math.log10(p(b, t)) for b, t in zip([END, *stream], stream)))
 
 
 def test_without_training_texts(docs):
