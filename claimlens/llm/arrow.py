@@ -9,7 +9,7 @@ import pyarrow as pa
 import zstandard
 
 # Bytes of text turned into Python objects at a time; one longer text forms a piece alone.
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 21
 
 
 def text_pieces(texts: pa.Array) -> Iterator[list[bytes]]:

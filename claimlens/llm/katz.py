@@ -35,7 +35,7 @@ DISCOUNTED = 5
 # The hash of a text's end; as the least one it is word 0 of every block.
 END = 0
 # Tokens at which a block is closed.
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 21
 
 
 def token_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -117,13 +117,11 @@ def per_block(blocks: DataFrame, use: Callable[[Block], Iterator[pa.RecordBatch]
     return blocks.mapInArrow(apply, schema)
 
 
-def summed(blocks: DataFrame, entries: Callable[[Block], tuple[np.ndarray, np.ndarray]], ranges: int, name: str) -> DataFrame:
-    """For each ``block`` the sums over all blocks, in column ``name``, of the values of its keys.
+def entries_of(blocks: DataFrame, entries: Callable[[Block], tuple[np.ndarray, np.ndarray]], ranges: int) -> DataFrame:
+    """What each block adds to sums over all blocks, cut into ``ranges`` equal ranges of hashes.
 
     ``entries`` gives a block's distinct keys in ascending order, and a row of values for each.
-    Keys meet in ``ranges`` equal ranges of hashes, whose tasks each see about one block's worth.
-    ``kinds`` holds, for the keys first summed up in the row, the sum of their first values, the
-    number of those above 0, and how many are 1, 2 and so on to DISCOUNTED + 1.
+    A range holds about as many entries as a block.
     """
     bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
 
@@ -135,6 +133,16 @@ def summed(blocks: DataFrame, entries: Callable[[Block], tuple[np.ndarray, np.nd
                 numbers = [pa.array([packed(x)], pa.binary()) for x in (keys[a:b], values[a:b].ravel())]
                 yield pa.RecordBatch.from_arrays([pa.array([block.row["block"].as_py()]), pa.array([k], pa.int32()), *numbers], ["block", "range", "keys", "values"])
 
+    return per_block(blocks, send, "block long, range int, keys binary, values binary")
+
+
+def summed(sent: DataFrame, name: str) -> DataFrame:
+    """For each ``block`` the sums over all blocks, in column ``name``, of the values of its keys.
+
+    ``kinds`` holds, for the keys first summed up in the row, the sum of their first values, the
+    number of those above 0, and how many are 1, 2 and so on to DISCOUNTED + 1.
+    """
+
     def add(rows: pa.Table) -> pa.Table:
         keys = [unpacked(x.as_py(), np.uint64) for x in rows["keys"]]
         distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
@@ -147,7 +155,6 @@ def summed(blocks: DataFrame, entries: Callable[[Block], tuple[np.ndarray, np.nd
         columns = [pa.array(back, pa.binary()), list_array(kinds.ravel(), [kinds.shape[1]] * len(kinds), pa.float64())]
         return pa.Table.from_arrays([rows["block"], rows["range"], *columns], ["block", "range", "sums", "kinds"])
 
-    sent = per_block(blocks, send, "block long, range int, keys binary, values binary")
     found = sent.groupBy("range").applyInArrow(add, "block long, range int, sums binary, kinds array<double>")
     in_order = F.array_sort(F.collect_list(F.struct("range", "sums")))
     kinds = F.array(*(F.sum(F.col("kinds")[k]) for k in range(DISCOUNTED + 3)))
@@ -196,7 +203,7 @@ def language_scores(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFr
     def words_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
         return block.words, np.bincount(block.tokens, block.trained, len(block.words))[:, None]
 
-    word_counts = summed(blocks, words_of, ranges, "word_counts")
+    word_counts = summed(entries_of(blocks, words_of, ranges), "word_counts")
     total, distinct, *kinds = kinds_of(word_counts)
     word_left = discounts(kinds)
     seen = total - sum(n * (r + 1 - word_left[r + 1]) for r, n in enumerate(kinds[:DISCOUNTED]))
@@ -207,7 +214,7 @@ def language_scores(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFr
         block.find_pairs()
         return block.hashes, block.own[:, None]
 
-    pair_counts = summed(blocks, pairs_of, ranges, "pair_counts")
+    pair_counts = summed(entries_of(blocks, pairs_of, ranges), "pair_counts")
     pair_left = discounts(kinds_of(pair_counts)[2:])
     counted = blocks.join(word_counts.drop("kinds"), "block").join(pair_counts.drop("kinds"), "block")
 
@@ -219,7 +226,7 @@ def language_scores(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFr
         values = (discounted(n, pair_left), discounted(c, word_left)[block.token] / room)
         return block.words, np.column_stack([np.bincount(block.before, share * v, len(c)) for v in values])
 
-    contexts = summed(counted, contexts_of, ranges, "context_sums")
+    contexts = summed(entries_of(counted, contexts_of, ranges), "context_sums")
 
     def score(block: Block) -> Iterator[pa.RecordBatch]:
         block.find_pairs()
@@ -241,7 +248,7 @@ def language_scores(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFr
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return per_block(counted.join(contexts.drop("kinds"), "block"), score, schema)
+    return stored(per_block(counted.join(contexts.drop("kinds"), "block"), score, schema), "language_scores")
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 
 from claimlens.session import work_dir
 
-# Deletes a query's shuffle files when the query ends, rather than when the driver next collects garbage.
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings for the time of a write: a query's shuffle files go when it ends, rather than when the
+# driver next collects garbage, and Python gets long texts and packed numbers in small batches.
+WRITE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -19,10 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
+    before = {k: spark.conf.get(k) for k in WRITE_CONF}
     try:
+        for k, v in WRITE_CONF.items():
+            spark.conf.set(k, v)
         df.write.parquet(path)
     finally:
-        spark.conf.set(CLEANUP, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     return spark.read.schema(df.schema).parquet(path)
