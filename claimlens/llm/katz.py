@@ -224,7 +224,9 @@ def language_scores(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFr
         n, c = block.sums("pair_counts"), block.sums("word_counts")
         share = block.own / np.maximum(n, 1)
         values = (discounted(n, pair_left), discounted(c, word_left)[block.token] / room)
-        return block.words, np.column_stack([np.bincount(block.before, share * v, len(c)) for v in values])
+        kept, lower = (np.bincount(block.before, share * v, len(c)) for v in values)
+        # In steps of 2 ** -32 the probabilities add up alike in any order, and take less space when packed.
+        return block.words, np.column_stack([kept, np.round(lower * 2**32) / 2**32])
 
     contexts = summed(entries_of(counted, contexts_of, ranges), "context_sums")
 
