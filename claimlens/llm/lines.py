@@ -1,8 +1,8 @@
 """Removal of boilerplate lines, judged by how many of a host's pages carry them.
 
-A line is boilerplate on a host when more than ``ratio`` of the host's pages contain it.
-Repeats within a page count once, and exact copies of a page count as one page, so that a
-page copied many times doesn't turn its own text into boilerplate.
+A line is boilerplate on a host when more than ``ratio`` of the host's pages contain it, and
+at least ``LEAST`` of them. Repeats within a page count once, and pages with the same lines
+count as one page, so that a page copied many times doesn't turn its own text into boilerplate.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from claimlens.llm.storage import stored
 from claimlens.tables import read_table
 
-RATIO = 0.1
+# Menus and notices of a section, a language or a template stand on a few per cent of a host's pages.
+RATIO = 0.01
+LEAST = 3
 MIN_PAGES = 20
 
 
@@ -29,15 +31,15 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATI
     than its own lines, a host has at most (mean lines per page) / ``ratio`` of them.
     """
     pages = docs.where(F.col(host).isNotNull() & F.col("text").isNotNull()).select(
-        F.col(host).alias("host"), F.xxhash64("text").alias("page"), F.col("text")
+        F.col(host).alias("host"), F.array_distinct(F.array_compact(line_hashes(F.col("text")))).alias("lines")
     )
-    pages = pages.select("host", "page", F.array_distinct(F.array_compact(line_hashes(F.col("text")))).alias("lines"))
+    pages = pages.select("host", F.xxhash64("lines").alias("page"), "lines")
     # One row per host, page and line; copies of a page collapse before the shuffle and after it.
     seen = pages.select("host", "page", F.explode_outer("lines").alias("line")).distinct()
     counted = stored(seen.groupBy("host", "line").agg(F.count("*").alias("pages"), F.min("page").alias("first")), "line_counts")
     totals = stored(pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("total")), "host_pages")
     frequent = counted.join(totals, "host").where(
-        F.col("line").isNotNull() & (F.col("total") >= min_pages) & (F.col("pages") > ratio * F.col("total"))
+        F.col("line").isNotNull() & (F.col("total") >= min_pages) & (F.col("pages") >= LEAST) & (F.col("pages") > ratio * F.col("total"))
     )
     return frequent.groupBy("host").agg(F.collect_set("line").alias("boilerplate"))
 

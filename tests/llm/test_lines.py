@@ -25,3 +25,14 @@ def test_frequent_lines_go_and_everything_else_stays(spark):
 def test_small_hosts_have_no_boilerplate(spark):
     docs = spark.createDataFrame([row(1, "same\nx", "one"), row(2, "same\ny", "one")], SCHEMA)
     assert {r.text for r in drop_boilerplate(docs).collect()} == {"same\nx", "same\ny"}
+
+
+def test_a_line_on_a_few_per_cent_of_a_large_host_goes(spark):
+    rows = [row(k, f"page {k}\nfooter" if k < 9 else f"page {k}\npair" if k < 11 else f"page {k}", "one") for k in range(300)]
+    found = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {doc: text.removesuffix("\nfooter") for doc, text, *_ in rows}
+
+
+def test_copies_with_other_blanks_count_as_one_page(spark):
+    rows = [row(k, f"a copied page\n{' ' * k}with two lines", "one") for k in range(30)] + [row(30 + k, f"page {k}", "one") for k in range(30)]
+    assert {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()} == {doc: text for doc, text, *_ in rows}
