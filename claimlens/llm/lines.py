@@ -1,8 +1,9 @@
 """Removal of boilerplate lines, judged by how many of a host's pages carry them.
 
 A line is boilerplate on a host when more than ``ratio`` of the host's pages contain it, and
-at least ``LEAST`` of them. Repeats within a page count once, and pages with the same lines
-count as one page, so that a page copied many times doesn't turn its own text into boilerplate.
+at least ``min_pages`` of them, however small the host. Repeats within a page count once, and
+pages with the same lines count as one page, so that a page copied many times doesn't turn its
+own text into boilerplate.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from claimlens.tables import read_table
 
 # Menus and notices of a section, a language or a template stand on a few per cent of a host's pages.
 RATIO = 0.01
-LEAST = 3
-MIN_PAGES = 20
+MIN_PAGES = 3
 
 
 def line_hashes(text: Column) -> Column:
@@ -25,10 +25,10 @@ def line_hashes(text: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """The ``host`` and ``lines`` hashes of all lines on more than ``ratio`` of the host's pages.
+    """The ``host`` and hashes of all lines on ``min_pages`` and more than ``ratio`` of the host's pages.
 
-    A host with fewer than ``min_pages`` distinct pages has none. As each page adds no more
-    than its own lines, a host has at most (mean lines per page) / ``ratio`` of them.
+    As each page adds no more than its own lines, a host has at most (mean lines per page) /
+    ``ratio`` of them.
     """
     pages = docs.where(F.col(host).isNotNull() & F.col("text").isNotNull()).select(
         F.col(host).alias("host"), F.array_distinct(F.array_compact(line_hashes(F.col("text")))).alias("lines")
@@ -39,7 +39,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATI
     counted = stored(seen.groupBy("host", "line").agg(F.count("*").alias("pages"), F.min("page").alias("first")), "line_counts")
     totals = stored(pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("total")), "host_pages")
     frequent = counted.join(totals, "host").where(
-        F.col("line").isNotNull() & (F.col("total") >= min_pages) & (F.col("pages") >= LEAST) & (F.col("pages") > ratio * F.col("total"))
+        F.col("line").isNotNull() & (F.col("pages") >= min_pages) & (F.col("pages") > ratio * F.col("total"))
     )
     return frequent.groupBy("host").agg(F.collect_set("line").alias("boilerplate"))
 

@@ -36,3 +36,9 @@ def test_a_line_on_a_few_per_cent_of_a_large_host_goes(spark):
 def test_copies_with_other_blanks_count_as_one_page(spark):
     rows = [row(k, f"a copied page\n{' ' * k}with two lines", "one") for k in range(30)] + [row(30 + k, f"page {k}", "one") for k in range(30)]
     assert {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()} == {doc: text for doc, text, *_ in rows}
+
+
+def test_small_hosts_lose_what_three_pages_carry(spark):
+    rows = [row(k, f"menu\npage {k}", f"host {k // 4}") for k in range(12)]
+    found = drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in found} == {k: f"page {k}" for k in range(12)}
