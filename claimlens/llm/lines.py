@@ -47,16 +47,17 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATI
 def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``; every row and column stays.
 
-    Rows without a host or text are unchanged, and so is a text made of boilerplate alone:
-    that is the page's content. ``n_chars``, where present, follows the new text.
+    Rows without a host or text are unchanged. A text made of boilerplate alone becomes empty.
+    ``n_chars``, where present, follows the new text.
     """
     found = stored(boilerplate_lines(docs, host, ratio, min_pages), "boilerplate")
     joined = docs.alias("page").join(found.alias("found"), F.col(f"page.`{host}`") == F.col("found.host"), "left")
     text, boilerplate = F.col("page.text"), F.col("found.boilerplate")
     blank = lambda line: F.trim(line) == ""
     kept = F.filter(F.split(text, "\n"), lambda line: blank(line) | ~F.array_contains(boilerplate, F.xxhash64(F.trim(line))))
-    changed = boilerplate.isNotNull() & F.exists(kept, lambda line: ~blank(line))
-    new = {"text": F.when(changed, F.array_join(kept, "\n")).otherwise(text)}
+    changed = boilerplate.isNotNull() & (F.size(kept) < F.size(F.split(text, "\n")))
+    left = F.when(F.exists(kept, lambda line: ~blank(line)), F.array_join(kept, "\n")).otherwise("")
+    new = {"text": F.when(changed, left).otherwise(text)}
     if "n_chars" in docs.columns:
         old = F.col("page.n_chars")
         new["n_chars"] = F.when(changed, F.length(new["text"]).cast(docs.schema["n_chars"].dataType)).otherwise(old)

@@ -27,11 +27,23 @@ class Rule:
     group: int = 0
 
 
+# A private key from its first line to its last. Up to an END line anything may stand but a full stop
+# or a hyphen, which keys lack and prose has; without one, the key ends with its base64 lines, the last
+# of which may be short. Blanks, quotes, marks and written-out line breaks may surround each line.
+# Possessive repeats keep long keys off the stack.
+KEY_LABEL = r"[A-Z ]{0,40}PRIVATE KEY-----"
+KEY_BREAK = r"""(?:\\[nr]|[\s\xa0"'<>#*|,+\\])"""
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_LABEL}(?:{KEY_BREAK}*+(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+"
+    rf"(?:[\s!-,/-~\xa0]*+-----END {KEY_LABEL}"
+    rf"|(?:{KEY_BREAK}++[A-Za-z0-9+/=]{{20,}}+)*+(?:{KEY_BREAK}++[A-Za-z0-9+/=]++(?![^\n\r\\\"']))?+)"
+)
+
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 1),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),

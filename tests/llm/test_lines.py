@@ -18,7 +18,8 @@ def test_frequent_lines_go_and_everything_else_stays(spark):
     assert len(found) == len(rows) and drop_boilerplate(docs).columns == docs.columns
     assert found[3].text == "page 3\nbody 3\n" and found[3].n_chars == len("page 3\nbody 3\n")
     for doc, text, *_ in rows[10:]:
-        assert found[doc].text == text
+        assert found[doc].text == ("" if doc == 21 else text)
+    assert found[21].n_chars == 0
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
