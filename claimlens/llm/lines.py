@@ -20,8 +20,12 @@ MIN_PAGES = 3
 
 
 def line_hashes(text: Column) -> Column:
-    """A hash for each line of ``text``, without surrounding blanks; null for a blank line."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    """A hash for each line of ``text``, without surrounding blanks; null for a blank line.
+
+    Null, too, for a line that opens a key or certificate: without it, nothing would tell what follows.
+    """
+    counts = lambda line: (F.trim(line) != "") & ~F.contains(line, F.lit("-----BEGIN "))
+    return F.transform(F.split(text, "\n"), lambda line: F.when(counts(line), F.xxhash64(F.trim(line))))
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -43,3 +43,10 @@ def test_small_hosts_lose_what_three_pages_carry(spark):
     rows = [row(k, f"menu\npage {k}", f"host {k // 4}") for k in range(12)]
     found = drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.text for r in found} == {k: f"page {k}" for k in range(12)}
+
+
+def test_lines_that_open_a_key_stay(spark):
+    # The keys are made up for the test.
+    rows = [row(k, f"-----BEGIN PRIVATE KEY-----\nmadeup{k}\n-----END PRIVATE KEY-----", "one") for k in range(5)]
+    found = drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in found} == {k: f"-----BEGIN PRIVATE KEY-----\nmadeup{k}" for k in range(5)}
