@@ -1,7 +1,7 @@
 """Toxicity by compression: a window of words that a dictionary of toxic text shortens.
 
-Two zstandard dictionaries are trained, one on windows of ordinary text, one on what toxic
-text repeats and ordinary text lacks. Every window of a text is compressed with the ordinary
+Two zstandard dictionaries are made, one from windows of ordinary text, one from words and word
+beginnings that are much more frequent in toxic text, whether or not ordinary text has them too. Every window of a text is compressed with the ordinary
 dictionary alone and with the toxic one added. A logistic curve, fitted to labelled texts
 that no dictionary has seen, turns the greatest saving, the total of savings from
 ``SAVED_FROM`` bytes and the text's length into a probability.
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import functools
 import random
-from collections import Counter
+import re
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.arrow import text_pieces
+from claimlens.llm.storage import stored
 from claimlens.llm.training import calibration, held_out, labelled_sample, sigmoid
 from claimlens.tables import read_table
 
@@ -29,8 +31,12 @@ WORDS = 12
 TRAINING_WINDOWS = 64
 ORDINARY_BYTES = 8192
 TOXIC_BYTES = 2048
-# A word enters the toxic dictionary if it follows as many different words as this share of the toxic texts.
-MIN_SHARE = 0.02
+# Characters of a word's beginnings, which stand for all its inflections and compounds.
+STEMS = range(4, 9)
+# A word or beginning enters the toxic dictionary if it is so many times more frequent in toxic text than in
+# ordinary text, and if its log-likelihood ratio shows that this is no chance (one in 100,000 would pass by chance).
+TIMES = 4
+EVIDENCE = 20
 SAVED_FROM = 3
 TOXIC_FROM = 0.5
 
@@ -87,21 +93,45 @@ class Detector:
         return sigmoid(found @ np.array(self.curve))
 
 
-def train(texts: list[tuple[list[bytes], float]]) -> Detector:
-    """A detector from the windows and labels of texts: four fifths for the dictionaries, the rest for the curve."""
-    fit = [x for k, x in enumerate(texts) if k % 5 != 4]
-    ordinary = [w for parts, label in fit if label < 0.5 for w in parts]
+def telling_pieces(sample: DataFrame) -> list[bytes]:
+    """Words (between spaces) and beginnings of words (after one) that tell toxic texts from ordinary ones, the most telling first.
+
+    Frequencies count a word once for each pair of neighbours, so copies of a text add nothing.
+    """
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    words = sample.select((F.col("label") > 0.5).alias("toxic"), F.filter(F.split(lower, r"\s+"), lambda w: w != "").alias("words"))
+    shifted = F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word"), F.expr("slice(words, 2, size(words))").alias("after")
+    placed = words.where(F.size("words") > 0).select("toxic", F.inline(F.arrays_zip(*shifted))).where("word is not null")
+    seen = placed.select("toxic", "word", F.xxhash64("before", "after").alias("around")).distinct()
+    count = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, 1.0).otherwise(0.0))
+    counted = stored(seen.groupBy("word").agg(count(True).alias("a"), count(False).alias("b")), "toxic_words")
+    in_toxic, in_ordinary = (x or 0.0 for x in counted.agg(F.sum("a"), F.sum("b")).first())
+    stems = (F.when(F.length("word") >= k, F.concat(F.lit(" "), F.substring("word", 1, k))) for k in STEMS)
+    pieces = F.array_compact(F.array(F.concat(F.lit(" "), "word", F.lit(" ")), *stems))
+    summed = counted.select(F.explode(pieces).alias("piece"), "a", "b").groupBy("piece").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    share = in_toxic / max(in_toxic + in_ordinary, 1)
+    part = lambda n, p: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (p * (F.col("a") + F.col("b"))))).otherwise(0.0)
+    evidence = F.round(2 * (part("a", share) + part("b", 1 - share)), 6)
+    telling = summed.where((F.col("a") * in_ordinary > TIMES * F.col("b") * in_toxic) & (evidence > EVIDENCE))
+    found: list[str] = []
+    for r in telling.orderBy(evidence.desc(), F.length("piece").desc(), "piece").limit(TOXIC_BYTES).collect():
+        if not any(r.piece.startswith(x.rstrip()) or x.startswith(r.piece.rstrip()) for x in found):
+            found.append(r.piece)
+    return [x.encode() for x in found]
+
+
+def train(sample: DataFrame) -> Detector:
+    """A detector from labelled texts: about four fifths for the dictionaries, the rest for the curve."""
+    sample = stored(sample.withColumn("rest", F.crc32(F.coalesce("text", F.lit(""))) % 5 == 4), "labelled_texts")
+    fit, rest = sample.where("not rest"), sample.where("rest")
+    pieces = telling_pieces(fit)
+    telling = re.compile(b"|".join(map(re.escape, pieces)) or b"(?!)")
+    ordinary = [w for parts, _ in training_windows(fit.where("label < 0.5")) for w in parts if not telling.search(w)]
     random.Random(7).shuffle(ordinary)
-    common = set().union(*(w.split() for w in ordinary))
-    toxic = [w.split() for parts, label in fit if label > 0.5 for w in parts]
-    # Copies of a text repeat its words in place; what toxic texts share follows many different words.
-    follows = Counter(x for _, x in {pair for words in toxic for pair in zip([b"", *words], words)} if x not in common)
-    often = max(2, MIN_SHARE * sum(label > 0.5 for _, label in fit))
-    repeated = [b" %b " % x for words in toxic for x in words if follows[x] >= often]
-    own = Detector(dictionary(ordinary[:50_000], ORDINARY_BYTES), dictionary(repeated, TOXIC_BYTES))
-    rest = [x for k, x in enumerate(texts) if k % 5 == 4]
-    scores = np.array([own.savings(parts) for parts, _ in rest]).reshape(-1, 3)
-    return Detector(own.ordinary, own.toxic, tuple(calibration(scores, np.array([label for _, label in rest]))))
+    own = Detector(dictionary(ordinary[:50_000], ORDINARY_BYTES), b"".join(reversed(pieces))[-TOXIC_BYTES:])
+    found = training_windows(rest)
+    scores = np.array([own.savings(parts) for parts, _ in found]).reshape(-1, 3)
+    return Detector(own.ordinary, own.toxic, tuple(calibration(scores, np.array([label for _, label in found]))))
 
 
 def training_windows(sample: DataFrame) -> list[tuple[list[bytes], float]]:
@@ -128,6 +158,6 @@ def toxicity_score(text: Column, detector: Detector) -> Column:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score and predicted class of every document, learnt from labels outside the held-out fifth."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    detector = train(training_windows(labelled_sample(docs, labels.where(~held_out(F.col("doc_id"))), "toxic")))
+    detector = train(labelled_sample(docs, labels.where(~held_out(F.col("doc_id"))), "toxic"))
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(F.col("text"), detector).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -84,17 +84,26 @@ def test_pairs_by_the_sum_of_squares_equal_all_pairs():
 
 def test_toxicity(spark, tables):
     docs, labels = tables
-    detector = toxicity.train(toxicity.training_windows(labelled_sample(docs.where("doc_id % 2 = 0"), labels, "toxic")))
+    detector = toxicity.train(labelled_sample(docs.where("doc_id % 2 = 0"), labels, "toxic"))
     found = docs.where("doc_id % 2 = 1").join(labels.select("doc_id", "toxic"), "doc_id")
     rows = found.select("toxic", toxicity.toxicity_score("text", detector).alias("score")).collect()
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in rows) > 0.9 * len(rows)
     assert all(0 <= p <= 1 for p in detector.probability([(t or "").encode() for t in ODD]))
 
 
+def test_insults_that_ordinary_texts_have_too(spark):
+    # One ordinary text in ten has one of the insults made up for the test.
+    rows = [(k, f"{text} {['zzgrumblor', 'quuxfiend', 'vyrmscum'][k // 10 % 3]} end" if k % 10 == 0 else text, toxic) for k, text, _, toxic in invented()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    detector = toxicity.train(labelled_sample(docs.where("doc_id % 4 < 2").drop("toxic"), docs.drop("text"), "toxic"))
+    found = docs.where("doc_id % 4 >= 2").select("toxic", toxicity.toxicity_score("text", detector).alias("score")).collect()
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in found) > 0.9 * len(found)
+
+
 def test_models_without_labels(spark, tables):
     docs, labels = tables
     for none in (labels.limit(0), labels.withColumn("quality", F.lit(None).cast("int")).withColumn("toxic", F.col("quality"))):
         assert quality.judged(docs.limit(3), quality.quality_model(docs, none)).where("kept").count() == 3
         machine = factorisation.train(sparse_rows(labelled_sample(docs, none, "quality"), factorisation.features))
         assert machine.probability([b"text"]) == [0.5]
-        assert toxicity.train(toxicity.training_windows(labelled_sample(docs, none, "toxic"))).probability([b"text"]) == [0.5]
+        assert toxicity.train(labelled_sample(docs, none, "toxic")).probability([b"text"]) == [0.5]
