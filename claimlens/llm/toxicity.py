@@ -27,7 +27,7 @@ from claimlens.llm.training import calibration, held_out, labelled_sample, sigmo
 from claimlens.tables import read_table
 
 WORDS = 12
-# Windows taken from a labelled text for training, spread evenly over it.
+# Windows taken from an ordinary text for its dictionary, spread evenly over it.
 TRAINING_WINDOWS = 64
 ORDINARY_BYTES = 8192
 TOXIC_BYTES = 2048
@@ -121,7 +121,10 @@ def telling_pieces(sample: DataFrame) -> list[bytes]:
 
 
 def train(sample: DataFrame) -> Detector:
-    """A detector from labelled texts: about four fifths for the dictionaries, the rest for the curve."""
+    """A detector from labelled texts: about four fifths for the dictionaries, the rest for the curve.
+
+    The curve is fitted to the savings over all windows of a text, as it is applied.
+    """
     sample = stored(sample.withColumn("rest", F.crc32(F.coalesce("text", F.lit(""))) % 5 == 4), "labelled_texts")
     fit, rest = sample.where("not rest"), sample.where("rest")
     pieces = telling_pieces(fit)
@@ -129,9 +132,14 @@ def train(sample: DataFrame) -> Detector:
     ordinary = [w for parts, _ in training_windows(fit.where("label < 0.5")) for w in parts if not telling.search(w)]
     random.Random(7).shuffle(ordinary)
     own = Detector(dictionary(ordinary[:50_000], ORDINARY_BYTES), b"".join(reversed(pieces))[-TOXIC_BYTES:])
-    found = training_windows(rest)
-    scores = np.array([own.savings(parts) for parts, _ in found]).reshape(-1, 3)
-    return Detector(own.ordinary, own.toxic, tuple(calibration(scores, np.array([label for _, label in found]))))
+
+    @F.arrow_udf("array<double>")
+    def savings(texts: pa.Array) -> pa.Array:
+        return pa.array([[float(x) for x in own.savings(windows(t))] for piece in text_pieces(texts) for t in piece], pa.list_(pa.float64()))
+
+    found = rest.select(savings("text").alias("savings"), "label").collect()
+    scores = np.array([r.savings for r in found]).reshape(-1, 3)
+    return Detector(own.ordinary, own.toxic, tuple(calibration(scores, np.array([r.label for r in found]))))
 
 
 def training_windows(sample: DataFrame) -> list[tuple[list[bytes], float]]:

@@ -100,6 +100,21 @@ def test_insults_that_ordinary_texts_have_too(spark):
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in found) > 0.9 * len(found)
 
 
+def test_long_texts_are_judged_by_all_their_windows(spark):
+    # Texts of 1,560 made-up words; in the toxic ones a made-up insult stands in one window of 130.
+    pick, rows = random.Random(5), []
+    words = ["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
+    for k in range(300):
+        text = pick.choices(words, k=1560)
+        if k % 3 == 0:
+            text[pick.randrange(1560)] = "zzgrumblor"
+        rows.append((k, " ".join(text), int(k % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    detector = toxicity.train(docs.where("doc_id < 200").select("text", docs.toxic.cast("double").alias("label")))
+    scores = [(r.toxic, r.score) for r in docs.where("doc_id >= 200").select("toxic", toxicity.toxicity_score("text", detector).alias("score")).collect()]
+    assert sum(abs(toxic - score) for toxic, score in scores) < 0.15 * len(scores)
+
+
 def test_models_without_labels(spark, tables):
     docs, labels = tables
     for none in (labels.limit(0), labels.withColumn("quality", F.lit(None).cast("int")).withColumn("toxic", F.col("quality"))):
