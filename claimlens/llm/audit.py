@@ -20,16 +20,12 @@ WORD_BREAKS = r"[\x20\x09-\x0D]+"
 # Each row is one step of an order of filters, seen by one mask of failures: whether documents
 # with that mask are still there after the step, go at it, or failed it but had gone before.
 STEPS_SQL = """
-WITH RECURSIVE letters AS (
-  SELECT substring({letters}, n, 1) AS letter, shiftleft(1, n - 1) AS bit
-  FROM (SELECT explode(sequence(1, length({letters}))) AS n)
-), masks AS (
-  SELECT explode(sequence(0, shiftleft(1, length({letters})) - 1)) AS mask
-), steps (prefix, step, bit, applied, mask) AS (
-  SELECT '', 0, 0, 0, mask FROM masks
+WITH RECURSIVE steps (prefix, step, bit, applied, mask) AS (
+  SELECT '', 0, 0, 0, explode(sequence(0, shiftleft(1, length({letters})) - 1))
   UNION ALL
-  SELECT concat(prefix, letter), step + 1, letters.bit, applied | letters.bit, mask
-  FROM steps JOIN letters ON applied & letters.bit = 0
+  SELECT concat(prefix, substring({letters}, n + 1, 1)), step + 1, shiftleft(1, n), applied | shiftleft(1, n), mask
+  FROM (SELECT *, explode(sequence(0, length({letters}) - 1)) AS n FROM steps)
+  WHERE applied & shiftleft(1, n) = 0
 )
 SELECT prefix, step, bit, mask,
        mask & applied = 0 AS kept,
