@@ -18,6 +18,8 @@ from claimlens.tables import read_table
 
 BLOCK = 64
 SHARD_BLOCKS = 1 << 16
+# Blocks whose place in their source's order one task works out.
+TASK_BLOCKS = 1 << 18
 # A mix of 1.5 times the corpus, in which no source stands more than twice.
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -120,7 +122,9 @@ def drawn_blocks(targets: DataFrame, block: int = BLOCK, per_shard: int = SHARD_
 
     # Number each source's places over all shards, then spread its surplus evenly among them.
     shards = Window.partitionBy("place").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = counts.withColumn("from", F.coalesce(F.sum("count").over(shards), F.lit(0))).repartition("shard", "place")
+    numbered = counts.withColumn("from", F.coalesce(F.sum("count").over(shards), F.lit(0)))
+    # These few rows become many, so their number of tasks follows the blocks and not their size.
+    numbered = numbered.repartition(1 + total // TASK_BLOCKS, "shard", "place")
     slots = numbered.select("shard", "place", F.explode(F.sequence(F.col("from"), F.col("from") + F.col("count") - 1)).alias("n"))
     slots = slots.join(F.broadcast(drawn), "place")
     given = lambda n: F.floor(n * F.col("over") / F.col("drawn"))
