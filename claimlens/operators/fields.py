@@ -44,14 +44,15 @@ def layouts(feed_columns: DataFrame) -> DataFrame:
     )
 
 
-def with_layout(records: DataFrame, feed_columns: DataFrame) -> DataFrame:
+def with_layout(records: DataFrame, feed_columns: DataFrame, unlisted: bool = False) -> DataFrame:
     """Attach the layout of each record's feed and sheet (a sheet-less layout applies to
-    every sheet of the feed)."""
+    every sheet of the feed). Records of sheets without a layout are left out or, with
+    ``unlisted``, kept with null maps, so that every field reads as null."""
     lay = F.broadcast(layouts(feed_columns).withColumnRenamed("feed", "_lay_feed"))
     cond = (F.col("feed") == F.col("_lay_feed")) & (
         F.col("layout_sheet").isNull() | (F.col("layout_sheet") == F.col("src_sheet"))
     )
-    return records.join(lay, cond, "inner").drop("_lay_feed")
+    return records.join(lay, cond, "left" if unlisted else "inner").drop("_lay_feed")
 
 
 def header_of_role(role: str) -> Column:
