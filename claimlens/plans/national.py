@@ -10,11 +10,11 @@ largest states at scale use :func:`approx_amount_quantiles`, which has bounded m
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlens.functions.amounts import exact_sum, nan_to_null
 from claimlens.functions.bins import DURATION_BINS, NATIONAL_AMOUNT_BINS, bins_sql, histogram
@@ -31,6 +31,7 @@ from claimlens.plans.case_sql import (
     WON_AMOUNTS_CTE,
     with_ctes,
 )
+from claimlens.publish import Release
 from claimlens.schema import DETACHED_AMOUNT_STATE
 from claimlens.session import work_dir
 from claimlens.sources.lookups import thresholds
@@ -59,6 +60,33 @@ class CaseBase:
             decided.write.mode("error").parquet(target)
             decided = spark.read.parquet(target)
         self.decided_all = decided
+        self._counts = self._amounts = None
+        if materialize:
+            for name, table in (("state_counts", self.state_counts()), ("won_amounts", self.won_amounts())):
+                table.write.mode("error").parquet(f"{target}_{name}")
+            self._counts, self._amounts = (spark.read.parquet(f"{target}_{name}") for name in ("state_counts", "won_amounts"))
+
+    def state_counts(self) -> DataFrame:
+        """One row per state with every number of cases that the national results count: all and
+        won ones, those that carry each key field, and those over the limit or without amounts."""
+        if self._counts is not None:
+            return self._counts
+        won = F.coalesce(F.col("outcome"), F.lit(False))
+        none = F.coalesce("amount_claimed", "amount_assessed", "amount_paid").isNull()
+        counts = {"all_cases": F.count(F.lit(1)), "won_cases": F.count_if(won)}
+        for c in COVERAGE_COLUMNS:
+            counts |= {f"all_{c}": F.count(c), f"won_{c}": F.count_if(won & F.col(c).isNotNull())}
+        counts |= {
+            "over_limit_cases": F.count_if(F.col("case_status") == "amount exceeds statutory limit"),
+            "no_amount_cases": F.count_if(won & none & (F.col("state_name") != DETACHED_AMOUNT_STATE)),
+            "at_least_one_amount_cases": F.count_if(won & ~none),
+        }
+        return self.decided_all.groupBy("state_name").agg(*(c.alias(n) for n, c in counts.items()))
+
+    def national_counts(self) -> DataFrame:
+        """The numbers of :meth:`state_counts` over all states, in one row."""
+        counts = self.state_counts()
+        return counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns if c != "state_name"))
 
     def case_view(self) -> DataFrame:
         return self.decided_all.drop("outcome", "reason")
@@ -73,6 +101,8 @@ class CaseBase:
     def won_amounts(self) -> DataFrame:
         """Won cases with the detached-amount state replaced by its detached rows, valued
         by overall_case_amount: the amount population of the national statistics."""
+        if self._amounts is not None:
+            return self._amounts
         return substitute_detached_amounts(self.won(), read_table(self.spark, self.root, "detached_amounts"))
 
     def felony_flags(self) -> DataFrame:
@@ -80,108 +110,76 @@ class CaseBase:
         return felony.flag_felony(amounts, thresholds(read_table(self.spark, self.root, "felony_thresholds")))
 
 
-_ACTIVE: dict[tuple[int, str], CaseBase] = {}
-
-
-def _base(spark: SparkSession, root: str) -> CaseBase:
-    """The shared inputs for ``root``: those of an enclosing :func:`shared_inputs` block,
-    else a fresh, lazily evaluated set."""
-    return _ACTIVE.get((id(spark), root)) or CaseBase(spark, root)
-
+def _base(spark: SparkSession, root: str, base: CaseBase | None) -> CaseBase:
+    """Inputs handed on by a job that computes several statistics, else a fresh, lazily evaluated set."""
+    return base or CaseBase(spark, root)
 
-@contextmanager
-def shared_inputs(spark: SparkSession, root: str):
-    """Within the block, statistics of ``root`` share one materialised case view."""
-    key = (id(spark), root)
-    _ACTIVE[key] = CaseBase(spark, root, materialize=True)
-    try:
-        yield _ACTIVE[key]
-    finally:
-        _ACTIVE.pop(key, None)
 
-
-def won_amount_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _base(spark, root).won_amounts()
+def won_amount_rows(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
+    return _base(spark, root, base).won_amounts()
 
 
 # ---------------------------------------------------------------- coverage
 
 
-def coverage_aggs(columns=COVERAGE_COLUMNS) -> list[Column]:
-    n = F.count(F.lit(1))
-    return [n.alias("total_cases")] + [
-        F.coalesce(F.try_divide(F.count(c), n), F.lit(0.0)).cast("double").alias(f"cases_with_{c}") for c in columns
+def _shares(counts: DataFrame, population: str) -> DataFrame:
+    n = F.col(f"{population}_cases")
+    shares = [
+        F.coalesce(F.try_divide(F.col(f"{population}_{c}"), n), F.lit(0.0)).cast("double").alias(f"cases_with_{c}") for c in COVERAGE_COLUMNS
     ]
+    return counts.filter(n > 0).select("state_name", n.alias("total_cases"), *shares)
 
 
-def coverage_by_state_query(spark: SparkSession, root: str) -> DataFrame:
+def coverage_by_state_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Per state: cases and the share of cases carrying each key field."""
-    return _base(spark, root).case_view().groupBy("state_name").agg(*coverage_aggs())
+    return _shares(_base(spark, root, base).state_counts(), "all")
 
 
-def won_coverage_by_state_query(spark: SparkSession, root: str) -> DataFrame:
+def won_coverage_by_state_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Per state: won cases and the share of them carrying each key field."""
-    won = _base(spark, root).won()
-    return won.groupBy("state_name").agg(*coverage_aggs())
-
-
-def coverage_overall_query(spark: SparkSession, root: str) -> DataFrame:
-    """National share of all cases, and of won cases, carrying each key field; one pass
-    over the case view computes both populations."""
-    cases = _base(spark, root).decided_all
-    won = F.coalesce(F.col("outcome"), F.lit(False))
-    aggs = [F.count(F.lit(1)).alias("n_all"), F.count_if(won).alias("n_won")]
-    for c in COVERAGE_COLUMNS:
-        aggs.append(F.count(c).alias(f"all_{c}"))
-        aggs.append(F.count_if(won & F.col(c).isNotNull()).alias(f"won_{c}"))
-    totals = cases.agg(*aggs)
-    cells = []
-    for pop in ("all", "won"):
-        for c in COVERAGE_COLUMNS:
-            cells.append(
-                F.struct(
-                    F.lit(pop).alias("population"),
-                    F.lit(c).alias("column_name"),
-                    F.try_divide(F.col(f"{pop}_{c}"), F.col(f"n_{pop}")).cast("double").alias("share"),
-                )
-            )
+    return _shares(_base(spark, root, base).state_counts(), "won")
+
+
+def coverage_overall_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
+    """National share of all cases, and of won cases, carrying each key field."""
+    totals = _base(spark, root, base).national_counts()
+    cells = [
+        F.struct(
+            F.lit(pop).alias("population"),
+            F.lit(c).alias("column_name"),
+            F.try_divide(F.col(f"{pop}_{c}"), F.col(f"{pop}_cases")).cast("double").alias("share"),
+        )
+        for pop in ("all", "won")
+        for c in COVERAGE_COLUMNS
+    ]
     return totals.select(F.inline(F.array(*cells)))
 
 
 # ---------------------------------------------------------------- outcomes and totals
 
 
-def outcome_counts_query(spark: SparkSession, root: str) -> DataFrame:
+def outcome_counts_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Cases per (outcome, reason) with a decided outcome, largest first."""
-    decided = _base(spark, root).decided().filter(F.col("outcome").isNotNull())
+    decided = _base(spark, root, base).decided().filter(F.col("outcome").isNotNull())
     return decided.groupBy("outcome", "reason").agg(F.count(F.lit(1)).alias("cases")).orderBy(F.desc("cases"))
 
 
-def case_totals_query(spark: SparkSession, root: str) -> DataFrame:
+def case_totals_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Cases, won cases and their share, and cases over the statutory limit."""
-    cases = _base(spark, root).decided_all
-    t = cases.agg(
-        F.count(F.lit(1)).alias("cases"),
-        F.count_if(F.coalesce(F.col("outcome"), F.lit(False))).alias("won_cases"),
-        F.count_if(F.col("case_status") == "amount exceeds statutory limit").alias("over_limit_cases"),
-    )
-    return t.select(
-        "cases", "won_cases", F.try_divide(F.col("won_cases"), F.col("cases")).cast("double").alias("won_share"),
+    return _base(spark, root, base).national_counts().select(
+        F.col("all_cases").alias("cases"),
+        "won_cases",
+        F.try_divide(F.col("won_cases"), F.col("all_cases")).cast("double").alias("won_share"),
         "over_limit_cases",
     )
 
 
-def missing_amount_audit_query(spark: SparkSession, root: str) -> DataFrame:
+def missing_amount_audit_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Won cases without any amount (outside the detached-amount state, whose cases are
     replaced by amount rows without an outcome), and won cases with at least one."""
-    none = F.coalesce("amount_claimed", "amount_assessed", "amount_paid").isNull()
-    t = _base(spark, root).won().agg(
-        F.count(F.lit(1)).alias("won_cases"),
-        F.count_if(none & (F.col("state_name") != DETACHED_AMOUNT_STATE)).alias("no_amount_cases"),
-        F.count_if(~none).alias("at_least_one_amount_cases"),
-    )
-    return t.select(
-        "won_cases", "no_amount_cases",
+    return _base(spark, root, base).national_counts().select(
+        "won_cases",
+        "no_amount_cases",
         F.try_divide(F.col("no_amount_cases"), F.col("won_cases")).cast("double").alias("no_amount_share"),
         "at_least_one_amount_cases",
     )
@@ -221,19 +219,19 @@ def summarize(df: DataFrame, by: list[str], value: str, exact_money: bool = True
     return out.select(*cols)
 
 
-def amount_summary_query(spark: SparkSession, root: str) -> DataFrame:
-    return summarize(won_amount_rows(spark, root), [], "overall_case_amount")
+def amount_summary_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
+    return summarize(won_amount_rows(spark, root, base), [], "overall_case_amount")
 
 
-def amount_summary_by_state_query(spark: SparkSession, root: str) -> DataFrame:
-    return summarize(won_amount_rows(spark, root), ["state_name"], "overall_case_amount")
+def amount_summary_by_state_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
+    return summarize(won_amount_rows(spark, root, base), ["state_name"], "overall_case_amount")
 
 
-def approx_amount_quantiles_query(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles_query(spark: SparkSession, root: str, accuracy: int = 10000, base: CaseBase | None = None) -> DataFrame:
     """Per state quantiles with bounded memory: ``percentile_approx`` keeps a compact
     summary per group (rank error about 1/accuracy), so the largest state costs no more
     memory than the smallest."""
-    rows = won_amount_rows(spark, root).filter(F.col("overall_case_amount").isNotNull())
+    rows = won_amount_rows(spark, root, base).filter(F.col("overall_case_amount").isNotNull())
     qs = [0.1, 0.25, 0.5, 0.75, 0.9]
     agg = rows.groupBy("state_name").agg(
         F.count(F.lit(1)).alias("count"),
@@ -243,13 +241,13 @@ def approx_amount_quantiles_query(spark: SparkSession, root: str, accuracy: int
     return agg.select("state_name", "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def amount_histogram_query(spark: SparkSession, root: str) -> DataFrame:
-    return histogram(won_amount_rows(spark, root), "overall_case_amount", NATIONAL_AMOUNT_BINS)
+def amount_histogram_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
+    return histogram(won_amount_rows(spark, root, base), "overall_case_amount", NATIONAL_AMOUNT_BINS)
 
 
-def won_durations(spark: SparkSession, root: str) -> DataFrame:
+def won_durations(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Won cases with both an opened and a closed date, with floor and exact days."""
-    won = _base(spark, root).won()
+    won = _base(spark, root, base).won()
     both = won.filter(F.col("date_opened").isNotNull() & F.col("date_closed").isNotNull())
     return both.select(
         "state_name",
@@ -258,10 +256,10 @@ def won_durations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def duration_summary_query(spark: SparkSession, root: str) -> DataFrame:
+def duration_summary_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Summary of won-case durations: per state over whole days (states with at least two
     durations), and an 'all' row over exact elapsed days."""
-    d = won_durations(spark, root).withColumn("days", F.col("days").cast("double"))
+    d = won_durations(spark, root, base).withColumn("days", F.col("days").cast("double"))
     per_state = summarize(d, ["state_name"], "days", exact_money=False, with_sum=False).filter(F.col("count") >= 2)
     national = summarize(d, [], "exact_days", exact_money=False, with_sum=False).select(
         F.lit("all").alias("state_name"), "*"
@@ -269,14 +267,14 @@ def duration_summary_query(spark: SparkSession, root: str) -> DataFrame:
     return per_state.unionByName(national)
 
 
-def duration_histogram_query(spark: SparkSession, root: str) -> DataFrame:
-    return histogram(won_durations(spark, root), "days", DURATION_BINS)
+def duration_histogram_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
+    return histogram(won_durations(spark, root, base), "days", DURATION_BINS)
 
 
 # ---------------------------------------------------------------- recovery
 
 
-def paid_rate_by_amount_query(spark: SparkSession, root: str) -> DataFrame:
+def paid_rate_by_amount_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Share of detached amount rows (claimed not exactly zero) with a non-zero paid."""
     d = read_table(spark, root, "detached_amounts")
     kept = d.filter(~F.coalesce(F.col("claimed") == 0, F.lit(False)))
@@ -302,20 +300,20 @@ def eligible_state_rows(amount_rows: DataFrame) -> DataFrame:
     return g.filter(F.col("_p") & F.col("_ca")).select("state_name", "rows")
 
 
-def eligible_states_query(spark: SparkSession, root: str) -> DataFrame:
-    return eligible_state_rows(won_amount_rows(spark, root))
+def eligible_states_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
+    return eligible_state_rows(won_amount_rows(spark, root, base))
 
 
-def recovery_population(spark: SparkSession, root: str) -> DataFrame:
+def recovery_population(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Won amount rows of eligible states (a semi-join against the per-state table)."""
-    rows = won_amount_rows(spark, root)
+    rows = won_amount_rows(spark, root, base)
     return rows.join(per_state(eligible_state_rows(rows).select("state_name")), "state_name", "left_semi")
 
 
-def paid_case_totals_query(spark: SparkSession, root: str) -> DataFrame:
+def paid_case_totals_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Won cases with and without a paid amount (the detached-amount state counted by its
     status codes), shares, and the national total paid."""
-    pop = recovery_population(spark, root)
+    pop = recovery_population(spark, root, base or CaseBase(spark, root, materialize=True))
     outside = F.col("state_name") != DETACHED_AMOUNT_STATE
     has = F.coalesce(F.col("amount_paid") > 0, F.lit(False))
     rates = texas.paid_rates(read_table(spark, root, "coded_claims"))
@@ -348,10 +346,10 @@ def paid_case_totals_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def paid_by_state_query(spark: SparkSession, root: str) -> DataFrame:
+def paid_by_state_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """Per eligible state: cases, cases with a positive paid amount, total paid and the
     paid share; the detached-amount state's row comes from its status codes."""
-    pop = recovery_population(spark, root).filter(F.col("state_name") != DETACHED_AMOUNT_STATE)
+    pop = recovery_population(spark, root, base or CaseBase(spark, root, materialize=True)).filter(F.col("state_name") != DETACHED_AMOUNT_STATE)
     g = pop.groupBy("state_name").agg(
         F.count(F.lit(1)).alias("total_cases"),
         F.count_if(F.col("amount_paid") > 0).alias("_paid"),
@@ -378,20 +376,17 @@ def paid_by_state_query(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- comparison
 
 
-def state_comparison_query(spark: SparkSession, root: str) -> DataFrame:
+def state_comparison_query(spark: SparkSession, root: str, base: CaseBase | None = None) -> DataFrame:
     """One row per state: cases, won cases and share, median won amount, paid share and
     felony share. All inputs are per-state tables, so the joins are small."""
-    cases = _base(spark, root).decided_all
-    base = cases.groupBy("state_name").agg(
-        F.count(F.lit(1)).alias("cases"),
-        F.count_if(F.coalesce(F.col("outcome"), F.lit(False))).alias("won_cases"),
-    )
-    med = exact_quantiles(won_amount_rows(spark, root), ["state_name"], "overall_case_amount", [0.5], ["median_won_amount"])
-    paid = paid_by_state_query(spark, root).select("state_name", F.col("pct_of_total_cases").alias("pct_paid"))
-    fel = felony.crosstab(_base(spark, root).felony_flags()).select(
+    base = base or CaseBase(spark, root, materialize=True)
+    counts = base.state_counts().select("state_name", F.col("all_cases").alias("cases"), "won_cases")
+    med = exact_quantiles(won_amount_rows(spark, root, base), ["state_name"], "overall_case_amount", [0.5], ["median_won_amount"])
+    paid = paid_by_state_query(spark, root, base).select("state_name", F.col("pct_of_total_cases").alias("pct_paid"))
+    fel = felony.crosstab(_base(spark, root, base).felony_flags()).select(
         "state_name", F.col("pct").alias("felony_pct")
     )
-    out = base.join(med, "state_name", "left").join(paid, "state_name", "left").join(fel, "state_name", "left")
+    out = counts.join(med, "state_name", "left").join(paid, "state_name", "left").join(fel, "state_name", "left")
     return out.select(
         "state_name", "cases", "won_cases",
         F.try_divide(F.col("won_cases"), F.col("cases")).cast("double").alias("won_share"),
@@ -417,33 +412,62 @@ NATIONAL_TABLES = {
     "eligible_states": eligible_states_query,
     "paid_case_totals": paid_case_totals_query,
     "paid_by_state": paid_by_state_query,
-    "felony_share": lambda spark, root: felony.share(_base(spark, root).felony_flags()),
-    "felony_crosstab": lambda spark, root: felony.crosstab(_base(spark, root).felony_flags()),
+    "felony_share": lambda spark, root, base=None: felony.share(_base(spark, root, base).felony_flags()),
+    "felony_crosstab": lambda spark, root, base=None: felony.crosstab(_base(spark, root, base).felony_flags()),
     "state_comparison": state_comparison_query,
 }
 
 
+# Results of the published set and the columns that identify their rows.
+PUBLISHED_KEYS = {
+    "case_totals": [],
+    "coverage_overall": ["population", "column_name"],
+    "coverage_by_state": ["state_name"],
+    "won_coverage_by_state": ["state_name"],
+    "outcome_counts": ["outcome", "reason"],
+    "missing_amount_audit": [],
+    "amount_summary": [],
+    "amount_summary_by_state": ["state_name"],
+    "amount_histogram": ["ordinal"],
+    "duration_summary": ["state_name"],
+    "duration_histogram": ["ordinal"],
+    "paid_case_totals": ["has_amount_paid"],
+    "paid_by_state": ["state_name"],
+    "felony_share": ["felony"],
+    "felony_crosstab": ["state_name"],
+}
+
+
 def national_statistics_query(spark: SparkSession, root: str) -> DataFrame:
     """Every national result table in one long DataFrame: (table_name, row_json), each
-    row of each table serialised as JSON. Use :func:`publish_national_statistics` to
+    row of each table serialised as JSON. Use :func:`publish_national_results_query` to
     write them as separate tables."""
-    with shared_inputs(spark, root):
-        parts = [
-            q(spark, root).select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row_json"))
-            for name, q in NATIONAL_TABLES.items()
-        ]
+    base = CaseBase(spark, root, materialize=True)
+    parts = [
+        q(spark, root, base=base).select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row_json"))
+        for name, q in NATIONAL_TABLES.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish_national_statistics(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Write each national result table as Parquet under ``out``; returns their paths."""
-    paths = {}
-    with shared_inputs(spark, root):
-        for name, q in NATIONAL_TABLES.items():
-            path = f"{out.rstrip('/')}/{name}"
-            q(spark, root).coalesce(1).write.mode("error").parquet(path)
-            paths[name] = path
-    return paths
+def figures(table: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Every number of a result table outside its key, one a row: (result, row_key, measure, value)."""
+    numeric = [f.name for f in table.schema if isinstance(f.dataType, T.NumericType) and f.name not in keys]
+    cells = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numeric))
+    row_key = F.concat_ws("/", *(F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys)) if keys else F.lit("")
+    return table.select(F.lit(name).alias("result"), row_key.alias("row_key"), F.inline(cells))
+
+
+def publish_national_results_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the national results under ``out``, each as a table of its own name, and the felony
+    crosstab as CSV too. All become visible together (see :mod:`claimlens.publish`). Returns every
+    figure in one long table, read back from what was written."""
+    release = Release(spark, out or work_dir(spark, "national_results"))
+    base = CaseBase(spark, root, materialize=True)
+    written = {name: release.write(name, NATIONAL_TABLES[name](spark, root, base=base).coalesce(1)) for name in PUBLISHED_KEYS}
+    release.write_csv("felony_crosstab_csv", written["felony_crosstab"])
+    release.commit()
+    return reduce(DataFrame.unionByName, (figures(table, name, PUBLISHED_KEYS[name]) for name, table in written.items()))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -9,7 +9,7 @@ piece has one row per state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.amounts import exact_sum
@@ -17,8 +17,11 @@ from claimlens.functions.bins import DURATION_BINS, REPORT_AMOUNT_BINS, bins_sql
 from claimlens.functions.format import (
     grouped_count,
     humanize_ratio,
+    money,
     month_year,
+    percent,
     percent_one_decimal,
+    rounded,
     whole_dollars,
 )
 from claimlens.operators.cases import (
@@ -43,7 +46,8 @@ class ReportInputs:
     def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark, self.root = spark, root
         records = read_table(spark, root, "violation_records")
-        decided = decided_cases(records)
+        # Cases of unknown status have no outcome, but belong to a state without won cases.
+        decided = decided_cases(records, keep_unknown=True)
         won_any = decided.groupBy("state_name").agg(F.bool_or(F.col("outcome")).alias("_has_won"))
         flagged = decided.join(per_state(won_any), "state_name", "left").withColumn(
             "no_won_cases", ~F.coalesce(F.col("_has_won"), F.lit(False))
@@ -233,6 +237,44 @@ def format_report_metrics_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _bin_lines(histogram: str) -> Column:
+    """A state's histogram cells as '$0-$100: 1,234 cases (12.3% of all cases)'."""
+
+    def line(cell: Column) -> Column:
+        share = percent(F.coalesce(cell["share"], F.lit(0.0)), 1)
+        return F.concat(cell["label"], F.lit(": "), rounded(cell["cases"]), F.lit(" cases ("), share, F.lit(" of all cases)"))
+
+    return F.transform(histogram, line)
+
+
+def report_text_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of the per-state report as display text, one row per reported state.
+    Figures that a state lacks are null."""
+    rows = state_report_rows_query(spark, root)
+    won = format_report_metrics_query(spark, root).select("state_name", "won_pct_text")
+    return rows.join(won, "state_name", "left").select(
+        "state_name",
+        "agency_name",
+        "records_statute",
+        rounded("total_records").alias("cases_text"),
+        month_year("min_date").alias("since_text"),
+        F.year("min_date").cast("string").alias("since_year"),
+        "won_pct_text",
+        money("total_case_amount").alias("amount_text"),
+        money("median_case_amount").alias("median_text"),
+        "weeks_of_income",
+        "rent_payments",
+        "mortgage_payments",
+        "grocery_weeks",
+        percent("pct_cases_paid").alias("paid_pct_text"),
+        money("total_amount_paid").alias("paid_text"),
+        percent("pct_cases_paid_full").alias("paid_full_pct_text"),
+        rounded("median_case_duration").alias("duration_text"),
+        _bin_lines("amount_histogram").alias("amount_lines"),
+        F.when(F.col("has_duration"), _bin_lines("duration_histogram")).alias("duration_lines"),
+    )
+
+
 def publish_state_reports(spark: SparkSession, root: str) -> str:
     """Write the state report rows to a fresh folder of the shared work folder."""
     target = work_dir(spark, "state_report_rows")
@@ -243,9 +285,10 @@ def publish_state_reports(spark: SparkSession, root: str) -> str:
 # ---------------------------------------------------------------- reference SQL
 
 _POP = with_ctes(CASES_CTE, DETACHED_CTE) + f""",
-hw AS (SELECT state_name, bool_or(outcome) AS has_won FROM dec GROUP BY state_name),
+ac AS (SELECT cv.*, dec.outcome FROM cv LEFT JOIN dec ON dec.case_uuid = cv.case_uuid),
+hw AS (SELECT state_name, bool_or(outcome) AS has_won FROM ac GROUP BY state_name),
 pop AS (
-  SELECT dec.*, NOT coalesce(hw.has_won, false) AS no_won_cases FROM dec JOIN hw USING (state_name)
+  SELECT ac.*, NOT coalesce(hw.has_won, false) AS no_won_cases FROM ac JOIN hw USING (state_name)
   WHERE coalesce(outcome, false) OR NOT coalesce(hw.has_won, false)
 ),
 ar AS (

@@ -1,6 +1,7 @@
 """Column builders and row rules on small hand-made inputs with known answers."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.amounts import parse_amount, parse_money_text, strip_state_key
 from claimlens.functions.bins import DURATION_BINS, REPORT_AMOUNT_BINS, bin_ordinal, histogram
 from claimlens.functions.dates import date_from_parts, elapsed_days, floor_days_between, parse_date
-from claimlens.functions.format import humanize_ratio_value
+from claimlens.functions.format import humanize_ratio, money, rounded
 from claimlens.functions.text import (
     clean_key,
     clean_name,
@@ -101,15 +102,19 @@ def test_text_helpers(spark):
     assert run(spark, ["N/A", "", None, "Paid"], collapse_paid_flag(F.col("v"))) == [None, "No", "No", "Paid"]
 
 
-def test_humanize_ratio():
-    assert humanize_ratio_value(0.35) == "3/10"
-    assert humanize_ratio_value(2.5) == "2"
-    assert humanize_ratio_value(3.5) == "4"
-    assert humanize_ratio_value(0.96) == "1"
-    assert humanize_ratio_value(0.04) == "0"
-    assert humanize_ratio_value(None) is None
+def test_humanize_ratio(spark):
+    labels = {0.35: "3/10", 2.5: "2", 3.5: "4", 0.96: "1", 0.04: "0", 12345.6: "12346", None: None, float("nan"): None}
+    found = spark.createDataFrame([(x,) for x in labels], "x double").select(humanize_ratio("x")).collect()
+    assert [r[0] for r in found] == list(labels.values())
 
 
+def test_rounding_goes_by_the_exact_double(spark):
+    pick = random.Random(3)
+    numbers = [0.125, 2.675, 0.5, 1.5, -5.0, 1e15, *(round(pick.random() * 1e4, 3) for _ in range(500))]
+    table = spark.createDataFrame([(x,) for x in numbers], "x double")
+    for r in table.select("x", rounded("x"), rounded("x", 1), money("x")).collect():
+        assert tuple(r)[1:] == (f"{r.x:,.0f}", f"{r.x:,.1f}", f"${r.x:,.2f}")
+
 def test_bins_and_histogram(spark):
     got = run(spark, [0.0, 100.0, 100.01, 1000000.0, None, -5.0], bin_ordinal(F.col("v"), REPORT_AMOUNT_BINS), "double")
     assert got == [None, 1, 2, None, None, None]

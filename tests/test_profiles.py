@@ -81,6 +81,6 @@ def test_statistics_of_won_cases(spark, tmp_path):
         str(tmp_path / "detached_amounts.parquet")
     )
     found = national.missing_amount_audit_query(spark, str(tmp_path)).first()
-    won = national._base(spark, str(tmp_path)).won()
+    won = national.CaseBase(spark, str(tmp_path)).won()
     assert found.won_cases == won.count()
     assert found.at_least_one_amount_cases == won.where(F.col("amount_paid").isNotNull()).count() < 4
