@@ -67,35 +67,39 @@ class PairMerger:
         """One word of ``n`` symbols per row; a merge leaves its token on the left and -1 on the right."""
         rows, width = symbols.shape
         cols = np.arange(width)
-        after = np.where(cols + 1 < n[:, None], cols + 1, -1)
-        before = np.broadcast_to(cols - 1, (rows, width)).copy()
+        pairs = cols + 1 < n[:, None]
         tree = np.full((rows, 2 * width), NO_PAIR, np.int64)
-        r, c = np.nonzero(after >= 0)
-        tree[r, width + c] = self._leaf(symbols[r, c], symbols[r, c + 1], c, width)
+        tree[:, width:][pairs] = self._leaf(symbols[pairs], symbols[:, 1:][pairs[:, :-1]], np.broadcast_to(cols, pairs.shape)[pairs], width)
         level = width
         while level > 1:
             level //= 2
             tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
+        # Cells are addressed by one number over all rows; neighbours are kept as columns, -1 for none.
+        word, cells = symbols.reshape(-1), tree.reshape(-1)
+        after = np.where(pairs, cols + 1, -1).reshape(-1)
+        before = np.tile(cols - 1, rows)
         live = np.flatnonzero(tree[:, 1] != NO_PAIR)
         while len(live):
-            rank, at = np.divmod(tree[live, 1], width)
-            gone = after[live, at]
-            right = after[live, gone]
-            left = before[live, at]
-            symbols[live, at] = self.made[rank]
-            symbols[live, gone] = -1
-            after[live, at] = right
-            has = right >= 0
-            before[live[has], right[has]] = at[has]
-            tree[live, width + gone] = NO_PAIR
-            tree[live, width + at] = NO_PAIR
-            tree[live[has], width + at[has]] = self._leaf(symbols[live[has], at[has]], symbols[live[has], right[has]], at[has], width)
-            has = left >= 0
-            tree[live[has], width + left[has]] = self._leaf(symbols[live[has], left[has]], symbols[live[has], at[has]], left[has], width)
-            for node in (gone, at, np.maximum(left, 0)):
-                node = node + width
-                while node[0] > 1:
-                    node = node >> 1
-                    tree[live, node] = np.minimum(tree[live, 2 * node], tree[live, 2 * node + 1])
-            live = live[tree[live, 1] != NO_PAIR]
+            own, top = live * width, live * (2 * width)
+            rank, at = np.divmod(cells.take(top + 1), width)
+            here = own + at
+            gone = after.take(here)
+            right, left = after.take(own + gone), before.take(here)
+            token = self.made.take(rank)
+            word[here], word[own + gone] = token, -1
+            after[here] = right
+            cells[top + width + gone] = cells[top + width + at] = NO_PAIR
+            has = np.flatnonzero(right >= 0)
+            before[own[has] + right[has]] = at[has]
+            cells[top[has] + width + at[has]] = self._leaf(token[has], word.take(own[has] + right[has]), at[has], width)
+            has = np.flatnonzero(left >= 0)
+            cells[top[has] + width + left[has]] = self._leaf(word.take(own[has] + left[has]), token[has], left[has], width)
+            # The three changed leaves' paths to the root, a level at a time.
+            roots = np.concatenate([top, top, top])
+            node = np.concatenate([gone, at, np.maximum(left, 0)]) + width
+            while node[0] > 1:
+                node >>= 1
+                both = roots + 2 * node
+                cells[roots + node] = np.minimum(cells.take(both), cells.take(both + 1))
+            live = live[cells.take(top + 1) != NO_PAIR]
         return symbols

@@ -27,7 +27,7 @@ from claimlens.tables import read_table
 # The split pattern of byte-level BPE vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Distinct pieces remembered by a worker before it starts afresh, and matches listed at a time.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 LISTED = 1 << 20
 
 
@@ -58,11 +58,12 @@ class ByteEncoder:
         self.special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if added else None
         self.added = added
         byte_of = {c: b for b, c in enumerate(letters)}
-        self.bytes = [b""] * (max([self.merger.size - 1, *added.values()]) + 1)
+        token_bytes = [b""] * (max([self.merger.size - 1, *added.values()]) + 1)
         for token, i in self.merger.vocab.items():
-            self.bytes[i] = bytes(map(byte_of.__getitem__, token)) if all(c in byte_of for c in token) else token.encode()
+            token_bytes[i] = bytes(map(byte_of.__getitem__, token)) if all(c in byte_of for c in token) else token.encode()
         for text, i in added.items():
-            self.bytes[i] = text.encode()
+            token_bytes[i] = text.encode()
+        self.token_bytes = pa.array(token_bytes, pa.large_binary())
         self.known: dict[str, bytes] = {}
 
     def _parts(self, text: str) -> Iterator[list[str] | int]:
@@ -112,8 +113,9 @@ class ByteEncoder:
             out[r].append(ids)
         return [np.concatenate(x) for x in out]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        tokens = self.token_bytes.take(pa.array(ids))
+        return (tokens.buffers()[2].to_pybytes() if len(ids) else b"").decode("utf-8", "replace")
 
 
 @functools.lru_cache(maxsize=2)
@@ -141,7 +143,7 @@ def decode(ids: Column, tokenizer: str) -> Column:
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
         own = encoder(tokenizer)
-        return pa.array([own.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids], pa.string())
+        return pa.array([own.decode(x.values.to_numpy()) if x.is_valid else None for x in ids], pa.string())
 
     return text(ids)
 
