@@ -114,7 +114,7 @@ class ByteEncoder:
         return [np.concatenate(x) for x in out]
 
     def decode(self, ids: np.ndarray) -> str:
-        tokens = self.token_bytes.take(pa.array(ids))
+        tokens = self.token_bytes.take(pa.array(np.asarray(ids, np.int64)))
         return (tokens.buffers()[2].to_pybytes() if len(ids) else b"").decode("utf-8", "replace")
 
 
