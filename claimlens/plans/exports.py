@@ -24,7 +24,6 @@ from claimlens.functions.text import (
 )
 from claimlens.operators import feeds, fields, fill, lines, recode, sheets
 from claimlens.operators.lines import CELLS, LINE, SHEET
-from claimlens.operators.ordered import join_null_safe
 from claimlens.session import work_dir
 from claimlens.tables import read_table
 
@@ -297,11 +296,10 @@ def rollup_claims_query(spark: SparkSession, root: str) -> DataFrame:
     """Claim lines of case-keyed reports summed per file and identifying values, after the
     grouped fill and without blank, repeated header and total lines."""
     t = ExportTables(spark, root)
-    filled = grouped_filled(t)
-    layout = lines.classify_layout(t.lines, t.specs).select(*LINE, "_repeated_header", "_furniture")
-    flagged = join_null_safe(filled, layout, LINE)
-    raw = t.lines.select(*LINE, lines.is_blank().alias("_blank"))
-    kept = join_null_safe(flagged, raw, LINE).filter(~F.col("_blank") & ~F.col("_repeated_header") & ~F.col("_furniture"))
+    dropped = F.col("_repeated_header") | F.col("_furniture") | lines.is_blank()
+    marked = lines.classify_layout(t.lines, t.specs).filter(F.col("src_row") > F.col("header_row")).withColumn("_dropped", dropped)
+    keyed = t.specs.filter(F.col("fill_key").isNotNull()).select("feed", "fill_key")
+    kept = fill.grouped_forward_fill(marked.join(F.broadcast(keyed), "feed")).filter(~F.col("_dropped"))
     amounts = (
         t.columns.filter(F.col("dest_column").isin("amount_claimed", "amount_assessed", "amount_paid"))
         .select("feed", "source_header", "dest_column")

@@ -120,3 +120,20 @@ def test_rollup_matches_pandas(spark, sf):
                 sums[i] = (sums[i] or Decimal(0)) + parsed[v]
         sums[3] += 1
     assert {k: tuple(v) for k, v in groups.items()} == got
+
+
+def test_small_blocks_fill_like_one_block(spark):
+    import random
+
+    from claimlens.operators.fill import grouped_forward_fill
+
+    pick, header = random.Random(5), ["Case", "Name", "Paid", None]
+    rows = []
+    for sheet in (None, "a", "b"):
+        for n in range(1, 60):
+            cells = [pick.choice([None, None, "K1", "K2"]), pick.choice([None, "x", "y"]), pick.choice([None, None, f"{n}"])]
+            rows.append(("f", sheet, n, header + [None] * 8, "Case", *cells, *[None] * 9))
+    schema = "src_file string, src_sheet string, src_row long, header_cells array<string>, fill_key string, " + ", ".join(f"{c} string" for c in CELLS)
+    data = spark.createDataFrame(rows, schema)
+    filled = lambda size: {tuple(r[:3]): r.record for r in grouped_forward_fill(data, block_rows=size).collect()}
+    assert filled(4) == filled(1) == filled(1000)
