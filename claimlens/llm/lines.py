@@ -2,8 +2,8 @@
 
 A line is boilerplate on a host when more than ``ratio`` of the host's pages contain it, and
 at least ``min_pages`` of them, however small the host. Repeats within a page count once, and
-pages with the same lines count as one page, so that a page copied many times doesn't turn its
-own text into boilerplate.
+pages that share most of their lines count as one page, so that a page copied many times, with
+small edits or without, doesn't turn its own text into boilerplate.
 """
 
 from __future__ import annotations
@@ -17,15 +17,29 @@ from claimlens.tables import read_table
 # Menus and notices of a section, a language or a template stand on a few per cent of a host's pages.
 RATIO = 0.01
 MIN_PAGES = 3
+# Share of its text that makes a page a near copy of another.
+NEAR_COPY = 0.8
 
 
 def line_hashes(text: Column) -> Column:
-    """A hash for each line of ``text``, without surrounding blanks; null for a blank line.
+    """For each line of ``text`` a hash of it without surrounding blanks, and its ``size``; null for a blank line.
 
     Null, too, for a line that opens a key or certificate: without it, nothing would tell what follows.
     """
     counts = lambda line: (F.trim(line) != "") & ~F.contains(line, F.lit("-----BEGIN "))
-    return F.transform(F.split(text, "\n"), lambda line: F.when(counts(line), F.xxhash64(F.trim(line))))
+    found = lambda line: F.struct(F.xxhash64(F.trim(line)).alias("line"), F.length(F.trim(line)).alias("size"))
+    return F.transform(F.split(text, "\n"), lambda line: F.when(counts(line), found(line)))
+
+
+def page_groups(lines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Pages that are near copies: ``host``, ``page`` and the page, ``group``, that stands for all of them.
+
+    Lines that several pages carry are named after the ``first`` of these by hash. A page that
+    gets NEAR_COPY of its text from one such page counts as its copy.
+    """
+    shared = lines.join(frequent.select("host", "line", "first"), ["host", "line"])
+    shared = shared.groupBy("host", "page", F.col("first").alias("group")).agg(F.sum("size").alias("size"), F.first("page_size").alias("page_size"))
+    return shared.where(F.col("size") >= NEAR_COPY * F.col("page_size")).select("host", "page", "group")
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -37,15 +51,25 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = RATI
     pages = docs.where(F.col(host).isNotNull() & F.col("text").isNotNull()).select(
         F.col(host).alias("host"), F.array_distinct(F.array_compact(line_hashes(F.col("text")))).alias("lines")
     )
-    pages = pages.select("host", F.xxhash64("lines").alias("page"), "lines")
+    total = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["size"])
+    pages = pages.select("host", F.xxhash64("lines.line").alias("page"), total.alias("page_size"), "lines")
     # One row per host, page and line; copies of a page collapse before the shuffle and after it.
-    seen = pages.select("host", "page", F.explode_outer("lines").alias("line")).distinct()
-    counted = stored(seen.groupBy("host", "line").agg(F.count("*").alias("pages"), F.min("page").alias("first")), "line_counts")
+    lines = pages.select("host", "page", "page_size", F.inline("lines")).distinct()
+    counted = lines.groupBy("host", "line").agg(F.count("*").alias("pages"), F.min("page").alias("first"))
+    counted = stored(counted.where(F.col("pages") >= min_pages), "line_counts")
     totals = stored(pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("total")), "host_pages")
-    frequent = counted.join(totals, "host").where(
-        F.col("line").isNotNull() & (F.col("pages") >= min_pages) & (F.col("pages") > ratio * F.col("total"))
-    )
-    return frequent.groupBy("host").agg(F.collect_set("line").alias("boilerplate"))
+    enough = lambda n: (n >= min_pages) & (n > ratio * F.col("total"))
+    frequent = stored(counted.join(totals, "host").where(enough(F.col("pages"))), "frequent_lines")
+
+    # Count again with each group of near copies as one page.
+    groups = stored(page_groups(lines, frequent), "page_groups")
+    fewer = groups.groupBy("host").agg((F.count("*") - F.count_distinct("group")).alias("copies"))
+    copied = lines.join(groups, ["host", "page"]).groupBy("host", "line", "group").agg(F.count("*").alias("n"))
+    copied = copied.groupBy("host", "line").agg(F.sum(F.col("n") - 1).alias("repeats"))
+    recounted = frequent.join(copied, ["host", "line"], "left").join(fewer, "host", "left")
+    recounted = recounted.withColumn("total", F.col("total") - F.coalesce("copies", F.lit(0)))
+    left = recounted.where(enough(F.col("pages") - F.coalesce("repeats", F.lit(0))))
+    return left.groupBy("host").agg(F.collect_set("line").alias("boilerplate"))
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -50,3 +50,11 @@ def test_lines_that_open_a_key_stay(spark):
     rows = [row(k, f"-----BEGIN PRIVATE KEY-----\nmadeup{k}\n-----END PRIVATE KEY-----", "one") for k in range(5)]
     found = drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.text for r in found} == {k: f"-----BEGIN PRIVATE KEY-----\nmadeup{k}" for k in range(5)}
+
+
+def test_near_copies_keep_their_text(spark):
+    body = [f"paragraph {k} of a text that was copied with small edits" for k in range(20)]
+    copies = ["\n".join([*body[:k], f"edit {k}", *body[k + 1 :], "menu"]) for k in range(6)]
+    rows = [row(k, text, "one") for k, text in enumerate(copies)] + [row(10 + k, f"page {k} has words of its own\nmenu", "one") for k in range(90)]
+    found = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {doc: text.removesuffix("\nmenu") for doc, text, *_ in rows}
