@@ -9,7 +9,7 @@ from claimlens.llm.packing import packed_documents
 from claimlens.llm.quality import judged, quality_model
 from claimlens.llm.secrets import redact_secrets
 from claimlens.llm.simhash import one_per_group
-from claimlens.llm.storage import stored
+from claimlens.storage import stored
 from claimlens.tables import read_table
 
 

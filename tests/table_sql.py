@@ -39,7 +39,7 @@ def _norm(v):
             return None
         return round(v, 6)
     if hasattr(v, "isoformat"):
-        return str(v)[:19]
+        return str(v)[:19].removesuffix(" 00:00:00")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     try:

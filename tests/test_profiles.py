@@ -1,6 +1,9 @@
 """Employer histories, violation categories, row filters and mapped columns on hand-made rows,
 and input that the supplied tables lack."""
 
+import random
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +46,28 @@ def test_cases_by_category(spark, cases):
     }
 
 
+def test_linked_employers(spark):
+    """Groups against a plain union of names; the names are made up."""
+    pick = random.Random(3)
+    names = [None, "", " - ", "Ａcme, L.L.C.", *(f"Firm {k}" for k in range(60))]
+    rows = [(str(k), pick.choice(names), pick.choice(names[:4] + names[k % 40 : k % 40 + 3]), pick.choice([True, False, None]), 2.0, None, 1.5) for k in range(90)]
+    rows += [(f"c{k}", f"chain {k}", f"CHAIN-{k + 1}", True, None, float("nan"), None) for k in range(40)]
+    key = lambda name: "".join(c for c in unicodedata.normalize("NFKC", name or "").lower() if c.isalnum())
+    groups = {}
+    for _, a, b, *_ in rows:
+        own = {key(a), key(b)} - {""}
+        merged = own.union(*(groups.get(n, set()) for n in own))
+        groups.update(dict.fromkeys(merged, merged))
+    cases = spark.createDataFrame(rows, CASE.replace("state_name string, employer_name string", "employer_name string, employer_dba_name string"))
+    found = {r.name: tuple(r)[1:] for r in profiles.linked_employers(cases).collect()}
+    assert found.keys() == groups.keys() and "acmellc" in found
+    for name, group in groups.items():
+        own = [r for r in rows if {key(r[1]), key(r[2])} & group]
+        won = [r for r in own if r[3]]
+        money = [sum(r[c] or 0 for r in won) for c in (4, 6)]
+        assert found[name] == (min(group), len(group), len(own), len(won), *money)
+
+
 def test_row_rules_and_mapped_columns(spark):
     columns = spark.createDataFrame(
         [("a", None, 2, "Second", "employer_name", "value"), ("a", None, 1, "Name", "employer_name", "value"), ("a", None, 3, "Flag", "amount_paid", "paid_flag")],
