@@ -1,5 +1,6 @@
 """The backoff model against a plain one, whose distributions are checked against a sum of 1."""
 
+import functools
 import math
 import random
 from collections import Counter
@@ -20,7 +21,7 @@ def docs(spark):
     rows = [(k, " ".join(pick.choices(words, range(60, 0, -1), k=pick.randrange(40))), k % 5 == 1) for k in range(150)]
     rows += [(500, None, False), (501, "", True), (502, "Never SEEN w1\x0bw2 ż", True), (503, "w1 W2 w1 w2", False), (503, "w1 W2 w1 w2", False)]
     rows += [(None, "w3 w4", None), (504, "only here", False)]
-    return spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA).repartition(3)
+    return spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA).repartition(9)
 
 
 def tokens(text):
@@ -38,37 +39,49 @@ def remaining(counts):
     return left
 
 
-def plain_model(texts):
-    """``p(before, token)`` by the textbook, for a corpus that discounts leave room in."""
-    single, pair = Counter(), Counter()
-    for text in texts:
-        own = tokens(text)
-        single.update(own)
-        pair.update(zip([END, *own], own))
-    alone = {t: n / single.total() for t, n in remaining(single).items()}
-    unknown = 1 - sum(alone.values())
-    kept = remaining(pair)
-    after = {b: [t for a, t in pair if a == b] for b in single}
-
-    def p(before, token):
-        if before not in single:
-            return alone.get(token, unknown)
-        own = sum(kept[before, t] for t in after[before])
-        room = single[before] + (single[before] - own < 1e-9)
-        if (before, token) in pair:
-            return kept[before, token] / room
-        return (1 - own / room) / (1 - sum(alone[t] for t in after[before])) * alone.get(token, unknown)
-
-    for before in [*single, b"new"]:
-        assert sum(p(before, t) for t in [*single, b"new"]) == pytest.approx(1)
+def sequences(own, length):
+    """Each token with the ``length`` - 1 before it, a text's first ones after ends."""
+    padded = [END] * (length - 1) + own
+    return [tuple(padded[k : k + length]) for k in range(len(own))]
+
+
+def plain_model(texts, order):
+    """``p(context, token)`` by the textbook, for a corpus that discounts leave room in."""
+    counts = [Counter(s for text in texts for s in sequences(tokens(text), k)) for k in range(1, order + 1)]
+    kept = [remaining(c) for c in counts]
+    single = Counter({t: n for (t,), n in counts[0].items()})
+    unknown = 1 - sum(kept[0].values()) / single.total()
+    after = {}
+    for c in counts[1:]:
+        for *context, token in c:
+            after.setdefault(tuple(context), []).append(token)
+
+    @functools.cache
+    def weights(context):
+        own = [(*context, t) for t in after[context]]
+        total, left = (sum(x[len(context)][s] for s in own) for x in (counts, kept))
+        room = total + (total - left < 1e-9)
+        return room, (1 - left / room) / (1 - sum(p(context[1:], t) for t in after[context]))
+
+    def p(context, token):
+        if not context:
+            return kept[0][token,] / single.total() if token in single else unknown
+        if context not in after:
+            return p(context[1:], token)
+        room, backoff = weights(context)
+        left = kept[len(context)].get((*context, token))
+        return backoff * p(context[1:], token) if left is None else left / room
+
+    for context in [*list(after)[:200], (b"new",)]:
+        assert sum(p(context, t) for t in [*single, b"new"]) == pytest.approx(1)
     return single, p
 
 
-@pytest.mark.parametrize("block_tokens", [katz.BLOCK_TOKENS, 1])
-def test_against_a_plain_model(docs, block_tokens):
+@pytest.mark.parametrize("order, settings", [(2, {}), (1, {}), (3, {"block_tokens": 1, "fan_bits": 1})])
+def test_against_a_plain_model(docs, order, settings):
     rows = docs.collect()
-    single, p = plain_model([r.text for r in rows if not r.held_out])
-    scored = katz.language_scores(docs, block_tokens).collect()
+    single, p = plain_model([r.text for r in rows if not r.held_out], order)
+    scored = katz.language_scores(docs, order, **settings).collect()
     assert sorted(str(r.doc_id) for r in scored) == sorted(str(r.doc_id) for r in rows)
     found = {r.doc_id: r for r in scored}
     for r in rows:
@@ -76,7 +89,7 @@ def test_against_a_plain_model(docs, block_tokens):
         assert (own.n_tokens, own.n_known, own.train_tokens) == (len(stream), sum(t in single for t in stream), single.total())
         base = sum(math.log10((single[t] + 0.5) / (single.total() + 0.5 * (len(single) + 1))) for t in stream)
         assert own.base_score == pytest.approx(base)
-        assert own.score == pytest.approx(sum(math.log10(p(b, t)) for b, t in zip([END, *stream], stream)))
+        assert own.score == pytest.approx(sum(math.log10(p(s[:-1], s[-1])) for s in sequences(stream, order)))
 
 
 def test_without_training_texts(docs):
