@@ -1,7 +1,8 @@
 """Merkle-tree fingerprints of documents.
 
 A text's leaves are its paragraphs: its lines, with lines of more than PARAGRAPH characters
-cut into pieces of that length. Consecutive paragraphs form a section, which ends after a
+cut where their wording says so, not where their length does: an edit in a long line changes
+the pieces around it and leaves the later ones alone. Consecutive paragraphs form a section, which ends after a
 paragraph whose hash is a multiple of SECTION, so that an edit moves no distant section's
 bounds. A section's hash covers its paragraphs and the root covers the sections: equal roots
 mean equal texts, and branches that differ lead to the edits.
@@ -19,11 +20,16 @@ from claimlens.tables import read_table
 
 PARAGRAPH = 64
 SECTION = 8
+# A long line is cut after the first place of this kind from half of PARAGRAPH on: a blank after one of
+# some letters that end about a third of all words, or a mark. A stretch without one is cut at LONGEST.
+CUT = r"(?:[dhlptx.,;:!?] |[。、，！？])"
+LONGEST = 4 * PARAGRAPH
+PIECES = rf"[^\n]{{0,{PARAGRAPH}}}\n|[^\n]{{1,{PARAGRAPH}}}\z|[^\n]{{{PARAGRAPH // 2},{LONGEST}}}?{CUT}|[^\n]{{1,{LONGEST}}}\n?"
 
 
 def fingerprint(text: Column) -> Column:
     """The Merkle tree of a text; null reads as an empty text, which has no leaves."""
-    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{PARAGRAPH}}}\n?|\n"), F.lit(0))
+    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECES), F.lit(0))
 
     def leaf(paragraph: Column) -> Column:
         digits = F.md5(paragraph)

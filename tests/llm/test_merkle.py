@@ -1,6 +1,8 @@
 """Merkle fingerprints and edited texts, against the same edits made in Python."""
 
 import hashlib
+import random
+import string
 
 from pyspark.sql import functions as F
 
@@ -35,3 +37,15 @@ def test_differing_branches_name_the_edited_paragraph(spark):
     digest = lambda line: hashlib.md5(line.encode()).hexdigest()[:8]
     assert ours == [digest(lines[30])] and theirs == [digest("new words\n")]
     assert 0.9 < alike < 1
+
+
+def test_an_insertion_in_a_long_line_moves_no_later_paragraph(spark):
+    pick = random.Random(4)
+    words = ["".join(pick.choices(string.ascii_lowercase, k=pick.randint(1, 9))) for _ in range(500)]
+    line, unbroken = " ".join(words), "x" * 1000
+    rows = [(line, "a" + line), (line, " ".join([*words[:250], "more", *words[250:]])), (unbroken, unbroken + "\n" + line)]
+    text, tree = F.col("a"), merkle.fingerprint(F.col("a"))
+    frame = spark.createDataFrame(rows, "a string, b string")
+    found = frame.select(merkle.likeness(tree, merkle.fingerprint(F.col("b"))), F.array_join(F.regexp_extract_all(text, F.lit(merkle.PIECES), F.lit(0)), "") == text)
+    alike, whole = zip(*found.collect())
+    assert min(alike[:2]) > 0.9 and all(whole)
