@@ -89,6 +89,12 @@ def token_blocks(docs: DataFrame, size: int = BLOCK_TOKENS) -> DataFrame:
     return docs.select("doc_id", "held_out", "text").mapInArrow(blocks, schema)
 
 
+def shortened(x: np.ndarray) -> np.ndarray:
+    """``x`` to 32 significant bits, which pack shorter."""
+    part, exponent = np.frexp(x)
+    return np.ldexp(np.round(part * 2**32), exponent - 32)
+
+
 def scrambled(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * MIX
 
@@ -197,6 +203,7 @@ def exchanged(sent: Callable[[int], DataFrame], senders: int, fan_bits: int, use
         def add(rows: pa.Table) -> pa.Table:
             _, sums, places = added(rows)
             n = sums[:, 0]
+            sums[:, 1:] = shortened(sums[:, 1:])
             kinds = np.array([n.sum(), (n > 0).sum(), *((n == r).sum() for r in range(1, DISCOUNTED + 2))], np.float64)
             return returned(rows, sums, places, kinds)
 
@@ -237,7 +244,8 @@ def exchanged(sent: Callable[[int], DataFrame], senders: int, fan_bits: int, use
 def summed(blocks: DataFrame, entries: Callable[[Block], tuple[np.ndarray, np.ndarray]], name: str, count: int, fan_bits: int) -> DataFrame:
     """For each of ``count`` blocks the sums over all blocks, in column ``name``, of the values of its keys.
 
-    ``entries`` gives a block's distinct keys in ascending order, and a row of values for each.
+    ``entries`` gives a block's distinct keys in ascending order, and a row of values for each. Sums
+    of the first value are exact, those of others ``shortened``.
     ``kinds`` holds, for the keys first summed up in the row, the sum of their first values, the
     number of those above 0, and how many are 1, 2 and so on to DISCOUNTED + 1.
     """
@@ -274,15 +282,9 @@ def discounted(n: np.ndarray, left: np.ndarray) -> np.ndarray:
     return np.where(n <= DISCOUNTED, left[np.minimum(n, DISCOUNTED).astype(np.int64)], n)
 
 
-def with_room(total: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """``total``, and one token more where no count is discounted, to leave room for unseen ones."""
-    return total + (total - kept < 1e-9 * np.maximum(total, 1))
-
-
-def shortened(x: np.ndarray) -> np.ndarray:
-    """``x`` to 32 significant bits, which pack shorter."""
-    part, exponent = np.frexp(x)
-    return np.ldexp(np.round(part * 2**32), exponent - 32)
+def with_room(total: np.ndarray, freed: np.ndarray) -> np.ndarray:
+    """``total``, and one token more where discounts have freed nothing, to leave room for unseen ones."""
+    return total + (freed < 1e-9 * np.maximum(total, 1))
 
 
 def language_scores(docs: DataFrame, order: int = ORDER, block_tokens: int = BLOCK_TOKENS, fan_bits: int = FAN_BITS) -> DataFrame:
@@ -307,9 +309,9 @@ def language_scores(docs: DataFrame, order: int = ORDER, block_tokens: int = BLO
     word_counts = summed(blocks, counts_of(1), "counts_1", count, fan_bits)
     total, distinct, *kinds = kinds_of(word_counts)
     left = [discounts(kinds)]
-    seen = total - sum(n * (r + 1 - left[0][r + 1]) for r, n in enumerate(kinds[:DISCOUNTED]))
-    room = float(with_room(np.array(total), np.array(seen)))
-    unknown = 1 - seen / room
+    freed_words = sum(n * (r + 1 - left[0][r + 1]) for r, n in enumerate(kinds[:DISCOUNTED]))
+    room = float(with_room(np.array(total), np.array(freed_words)))
+    unknown = (room - total + freed_words) / room
 
     def probabilities(block: Block, levels: list[Grams]) -> np.ndarray:
         """The probability of each sequence's last token after the others, from the shortest sequences up."""
@@ -317,24 +319,24 @@ def language_scores(docs: DataFrame, order: int = ORDER, block_tokens: int = BLO
         p = np.where(c > 0, discounted(c, left[0]) / room, unknown)
         for k, grams in enumerate(levels[1:], 2):
             n = block.sums(f"counts_{k}")
-            after, kept, lower = block.sums(f"contexts_{k}").reshape(-1, 3).T
-            rooms = with_room(after, kept)
-            backoff = np.where(after > 0, (1 - kept / rooms) / (1 - lower), 1.0)
+            after, freed, lower = block.sums(f"contexts_{k}").reshape(-1, 3).T
+            rooms = with_room(after, freed)
+            backoff = np.where(after > 0, (rooms - after + freed) / rooms / (1 - lower), 1.0)
             p = np.where(n > 0, discounted(n, left[k - 1]) / rooms[grams.context], backoff[grams.context] * p[grams.shorter])
         return p
 
     def contexts_of(length: int) -> Callable[[Block], tuple[np.ndarray, np.ndarray]]:
         def entries(block: Block) -> tuple[np.ndarray, np.ndarray]:
-            """What follows each context: its count, what discounts leave of it, and its probability after the shorter context.
+            """What follows each context: its count, what discounts take off it, and its probability after the shorter context.
 
             Blocks share a sequence by its count.
             """
             *shorter, grams = block.grams(length)
             n = block.sums(f"counts_{length}")
             share = grams.own / np.maximum(n, 1)
-            values = (grams.own, share * discounted(n, left[length - 1]), share * probabilities(block, shorter)[grams.shorter])
-            after, kept, lower = (np.bincount(grams.context, v, len(grams.contexts)) for v in values)
-            return grams.contexts, np.column_stack([after, kept, shortened(lower)])
+            values = (grams.own, share * (n - discounted(n, left[length - 1])), share * probabilities(block, shorter)[grams.shorter])
+            after, freed, lower = (np.bincount(grams.context, v, len(grams.contexts)) for v in values)
+            return grams.contexts, np.column_stack([after, shortened(freed), shortened(lower)])
 
         return entries
 
