@@ -407,8 +407,8 @@ def distinct_values_query(spark: SparkSession, root: str) -> DataFrame:
     return g.orderBy("feed", "dest_column", F.col("value").asc_nulls_first())
 
 
-def audit_value_maps_query(spark: SparkSession, root: str) -> DataFrame:
-    t = ExportTables(spark, root)
+def _data_labels(t: ExportTables) -> DataFrame:
+    """The raw status and category labels of each feed's lines, with their line or piece counts."""
     status = _status_lines(t).filter(F.col("raw_status").isNotNull()).select(
         "feed", F.lit("case_status").alias("column_name"), F.col("raw_status").alias("label")
     )
@@ -424,10 +424,18 @@ def audit_value_maps_query(spark: SparkSession, root: str) -> DataFrame:
         "feed", F.lit("violation_category").alias("column_name"), F.col("raw").alias("label")
     )
     labels = status.unionByName(pieces).unionByName(plain.filter(F.col("label").isNotNull()))
-    counted = labels.filter(F.col("label").isNotNull()).groupBy("feed", "column_name", "label").agg(
+    return labels.filter(F.col("label").isNotNull()).groupBy("feed", "column_name", "label").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    return recode.audit(counted, t.maps)
+
+
+def data_labels_query(spark: SparkSession, root: str) -> DataFrame:
+    return _data_labels(ExportTables(spark, root))
+
+
+def audit_value_maps_query(spark: SparkSession, root: str) -> DataFrame:
+    t = ExportTables(spark, root)
+    return recode.audit(_data_labels(t), t.maps)
 
 
 # ---------------------------------------------------------------- reference SQL
