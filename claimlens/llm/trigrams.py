@@ -62,9 +62,10 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: one row ``trigram``, ``doc_id`` for each trigram a document contains."""
-    text = F.lower("text")
-    found = F.array_compact(F.array(*(F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams)))
-    return docs.select("doc_id", F.explode(found).alias("trigram")).distinct()
+    wanted = F.array(*map(F.lit, trigrams)).cast("array<string>")
+    # The outer function names the lower-case text, which would otherwise be made anew for each trigram.
+    found = F.transform(F.array(F.lower("text")), lambda text: F.filter(wanted, lambda t: F.contains(text, t)))
+    return docs.select("doc_id", F.explode(found[0]).alias("trigram")).distinct()
 
 
 def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
