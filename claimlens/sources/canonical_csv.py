@@ -97,9 +97,26 @@ def read_canonical_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema(CANONICAL_SCHEMA).options(**CSV_READ_OPTIONS).csv(paths)
 
 
+def _spanning_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files with a quoted field that may hold a line break: some line of them has an odd number of quotes."""
+    line = F.col("value")
+    odd = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    return spark.read.text(folder).filter(odd).select(F.col("_metadata.file_path").alias("file")).distinct()
+
+
 def scan_state_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of per-state canonical CSV outputs in one scan, with each row's
-    source file name (without folder and extension) as ``state_file``."""
-    df = spark.read.schema(CANONICAL_SCHEMA).options(**CSV_READ_OPTIONS).csv(folder)
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.csv(\.gz)?$", "")
-    return df.select(name.alias("state_file"), *CANONICAL_COLUMNS)
+    source file name (without folder and extension) as ``state_file``.
+
+    Files whose records are one line each are read in parts by many tasks; only a file with a
+    line break within a field is read whole.
+    """
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.csv(\.gz)?$", "").alias("state_file")
+    reader = spark.read.schema(CANONICAL_SCHEMA).options(**CSV_READ_OPTIONS)
+    # One name per state at most.
+    spanning = [r.file for r in _spanning_files(spark, folder).collect()]
+    in_parts = reader.option("multiLine", "false").csv(folder).filter(~F.col("_metadata.file_path").isin(spanning)).select(name, *CANONICAL_COLUMNS)
+    if not spanning:
+        return in_parts
+    whole = spark.read.schema(CANONICAL_SCHEMA).options(**CSV_READ_OPTIONS).csv(folder)
+    return in_parts.unionByName(whole.filter(F.col("_metadata.file_path").isin(spanning)).select(name, *CANONICAL_COLUMNS))
