@@ -12,38 +12,50 @@ piece's place up in the plan.
 from __future__ import annotations
 
 import functools
-import re
+import itertools
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.arrow import text_pieces
+from claimlens.llm.arrow import text_slices
 from claimlens.llm.bpe import PairMerger
-from claimlens.llm.encoding import byte_letters, cut_ids, tokenizer_file
+from claimlens.llm.encoding import byte_letters, tokenizer_file
 from claimlens.storage import stored
 from claimlens.tables import read_table
 
 CAPACITY = 2048
 # Length and number of a piece share one 64-bit integer, the number in this many bits.
 NUMBER_BITS = 47
-# Distinct words whose ids a worker remembers before it starts afresh.
+# Distinct words whose ids a worker remembers before it starts afresh, and bytes of text encoded at a time.
 REMEMBERED = 800_000
-# Letters whose case and normal form involve no other letter.
-LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+ENCODED_BYTES = 1 << 23
+# Words of letters whose case and normal form involve no other letter, with a closing mark or without.
+MARKS = [".", ","]
+LATIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+
+
+def gathered(ids: np.ndarray, counts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``words`` in a row, and how many each has, from all known words' ids in a row."""
+    own = counts[words]
+    ends = np.cumsum(own)
+    shift = (np.cumsum(counts) - counts)[words] - (ends - own)
+    return ids[np.repeat(shift, own) + np.arange(own.sum())], own
 
 
 class WordEncoder:
     """Token ids of texts whose tokenizer drops white space, remembered by word.
 
-    White space separates tokens, so a text's ids are those of its words in a row. Words of
-    Latin letters with at most one closing mark are merged in batches, any other word goes
-    through the tokenizers library.
+    White space separates tokens, so a text's ids are those of its words in a row. Arrow splits
+    the texts and numbers their distinct words, so only words not met before cost more than a
+    look-up. Words of Latin letters with at most one closing mark are merged in batches, any
+    other word goes through the tokenizers library.
     """
 
     def __init__(self, path: str) -> None:
@@ -54,48 +66,58 @@ class WordEncoder:
         letters = byte_letters()
         self.inner = np.array([self.merger.vocab[c] for c in letters])
         self.last = np.array([self.merger.vocab[c + "</w>"] for c in letters])
-        self.marks = dict(zip([b"", b".", b","], self._library(["", ".", ","])))
-        self.known: dict[bytes, bytes] = {}
-
-    def _library(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        bases: dict[bytes, int] = {}
-        plain, base_of, marks, others = [], [], [], []
-        for word in words:
-            base, mark = (word[:-1], word[-1:]) if word[-1:] in self.marks else (word, b"")
-            # Lower-casing only letters: a special token's look-alike must not become that token.
-            if not base.isalpha():
-                if not LATIN.fullmatch(text := base.decode()):
-                    others.append(word)
-                    continue
-                base = text.lower().encode()
-            base = base.lower()
-            if ids := self.known.get(base):
-                self.known[word] = ids + self.marks[mark]
-                continue
-            plain.append(word)
-            base_of.append(bases.setdefault(base, len(bases)))
-            marks.append(self.marks[mark])
-        lengths = np.fromiter(map(len, bases), np.int64, len(bases))
-        raw = np.frombuffer(b"".join(bases), np.uint8)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def _library(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(itertools.chain.from_iterable(found), np.int64), np.fromiter(map(len, found), np.int64)
+
+    def _merged(self, bases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        raw = np.frombuffer(b"".join(bases.cast(pa.large_binary()).to_pylist()), np.uint8)
+        lengths = pc.binary_length(bases).to_numpy().astype(np.int64)
         symbols, last = self.inner[raw], np.cumsum(lengths) - 1
         symbols[last] = self.last[raw[last]]
-        ids = cut_ids(*self.merger.merge(symbols, lengths))
-        self.known.update((word, ids[k] + mark) for word, k, mark in zip(plain, base_of, marks))
-        self.known.update(zip(others, self._library([w.decode() for w in others])))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each UTF-8 text."""
-        split = [t.split() for t in texts]
-        words = set().union(*split)
-        if new := words - self.known.keys():
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = words
-            self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, w)) for w in split]
+        return self.merger.merge(symbols, lengths)
+
+    def _learn(self, words: pa.Array) -> None:
+        latin = pc.match_substring_regex(words, LATIN)
+        # Lower-casing only letters: a special token's look-alike must not become that token.
+        bases = pc.utf8_lower(pc.utf8_rtrim(words.filter(latin), "".join(MARKS))).dictionary_encode()
+        others = words.filter(pc.invert(latin)).to_pylist()
+        ids, counts = zip(self._merged(bases.dictionary), self._library(["", *MARKS, *others]))
+        # Every word is a base or another word, and then a mark or nothing.
+        latin, nothing = latin.to_numpy(zero_copy_only=False), len(bases.dictionary)
+        parts = np.full((len(words), 2), nothing)
+        parts[latin, 0] = bases.indices.to_numpy()
+        parts[~latin, 0] = nothing + 1 + len(MARKS) + np.arange(len(others))
+        for k, mark in enumerate(MARKS, 1):
+            parts[latin & pc.ends_with(words, mark).to_numpy(zero_copy_only=False), 1] += k
+        found, own = gathered(np.concatenate(ids), np.concatenate(counts), parts.ravel())
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = np.concatenate([self.ids, found.astype(np.int32)])
+        self.counts = np.concatenate([self.counts, own.reshape(-1, 2).sum(1)])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        if len(self.words) > REMEMBERED:
+            self._forget()
+        known = pc.index_in(words, self.words)
+        new = known.is_null().to_numpy(zero_copy_only=False)
+        known = known.fill_null(0).to_numpy().astype(np.int64)
+        known[new] = len(self.words) + np.arange(new.sum())
+        if new.any():
+            self._learn(words.filter(pa.array(new)))
+        ids, counts = gathered(self.ids, self.counts, known[coded.indices.to_numpy()])
+        ends = 4 * np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        raw = ids.astype("<u4").tobytes()
+        return [raw[a:b] for a, b in itertools.pairwise(ends.tolist())]
 
 
 @functools.lru_cache(maxsize=2)
@@ -118,7 +140,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
         own, part, seen = encoder(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             at = 0
-            for texts in text_pieces(batch.column(1)):
+            for texts in text_slices(batch.column(1), ENCODED_BYTES):
                 doc, rows = [], []
                 for k, ids in enumerate(own.encode(texts), at):
                     ids = memoryview(ids + closing)

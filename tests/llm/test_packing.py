@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -66,5 +67,20 @@ def test_documents_are_whole_and_sequences_gapless(spark):
     assert len(sequences) == len(one_by_one([r.length for r in found], 128))
 
 
+def test_words_are_encoded_by_column_and_remembered(monkeypatch):
+    pick, merged = random.Random(7), []
+    # Made up for the test: white space and letters that other tools may split or lower differently.
+    signs = "aZ ß,.'\n\t\x0b\x0c\r\x1c\x1f\x85\u00a0\u3000Éé\u0301Σ12µİ<|世-#"
+    texts = ["", "<|endoftext|> a. b,, ."] + ["".join(pick.choices(signs, k=pick.randrange(40))) for _ in range(2000)]
+    own = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    wanted = [np.array(own.whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    merge = own.merger.merge
+    monkeypatch.setattr(own.merger, "merge", lambda symbols, lengths: merged.append(len(lengths)) or merge(symbols, lengths))
+    assert own.encode(pa.array(texts)) == wanted
+    assert own.encode(pa.array(texts[::-1])) == wanted[::-1] and len(merged) == 1
+    monkeypatch.setattr(packing, "REMEMBERED", 10)
+    assert own.encode(pa.array(texts)) == wanted and len(merged) == 2
+
+
 def test_empty_table(spark):
     assert packing.packed_documents(spark.createDataFrame([], SCHEMA)).count() == 0
