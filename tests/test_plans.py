@@ -51,3 +51,14 @@ def test_windows_are_partitioned(spark, sf):
         # A window's partition list is its second bracket list; an empty one would put all
         # rows into one task.
         assert all("], [], [" not in line for line in windows)
+
+
+def test_feed_repair_is_planned_once_per_kind_of_feed(spark, sf):
+    from claimlens.plans import normalize
+    from claimlens.tables import read_table
+
+    t = {n: read_table(spark, sf, n) for n in normalize.FEED_TABLES}
+    staged = normalize.stage_lines(t["export_lines"], t["feed_specs"], t["feed_sheets"])
+    plan = plan_of(normalize.repaired_records(staged, t["feed_specs"], t["feed_columns"]))
+    # Planning every fill again for spilled cells and for rolled-up lines takes 28 windows.
+    assert plan.count("Window [") <= 12
