@@ -4,17 +4,25 @@ Writing quotes as CSV requires (doubled quotes, no trimming of edge spaces), wri
 timestamps as ``YYYY-MM-DD HH:MM:SS`` and amounts as plain decimal text (never
 exponent notation). Reading applies the canonical types; gzip files are recognised by
 their ``.gz`` suffix. Quoted fields may hold line breaks, so files are read whole
-(``multiLine``): keep hand-off files per state or per delivery rather than one huge file.
+(``multiLine``), but for those of :func:`write_canonical_csv`, which tasks share out.
 """
 
 from __future__ import annotations
 
+import os
+import shutil
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.amounts import nan_to_null
 from claimlens.schema import AMOUNT_COLUMNS, CANONICAL_COLUMNS, CANONICAL_SCHEMA, DATE_COLUMNS
+from claimlens.session import work_dir
+from claimlens.sources.gzip_parts import each_in_a_task, join_parts, members, mounted, open_member
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -36,6 +44,9 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Rows that one task packs and reads at a time in a single gzip file.
+PART_ROWS = 500_000
+
 TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CANONICAL_COLUMNS])
 
 
@@ -76,18 +87,38 @@ def as_csv_text(df: DataFrame) -> DataFrame:
 def write_canonical_csv(df: DataFrame, path: str, single_file: bool = True, compression: str = "gzip") -> None:
     """Write ``df`` as headered CSV under ``path``.
 
-    With ``single_file`` the rows are repartitioned into one task so the folder holds one
-    file: the upstream plan still runs in parallel, only the final write is serial, which
-    is inherent in a one-file hand-off. Turn it off for parallel multi-part output.
+    With ``single_file`` the folder holds one file. Tasks pack its parts and join them in
+    parallel if it is a gzip file in a folder that they can open; in other stores one task writes it.
     """
-    out = as_csv_text(df)
+    spark, out = df.sparkSession, as_csv_text(df)
+    folder = mounted(spark, path) if single_file and compression == "gzip" else None
+    parts = folder and work_dir(spark, "csv_parts")
+    packed = parts and mounted(spark, parts)
+    if packed:
+        os.makedirs(folder)
+        writer = out.write.options(**CSV_WRITE_OPTIONS | {"header": "false"}).option("maxRecordsPerFile", PART_ROWS)
+        writer.option("compression", compression).csv(parts)
+        join_parts(spark, ",".join(CANONICAL_COLUMNS) + "\n", packed, f"{folder}/part-00000.csv.gz")
+        shutil.rmtree(packed)
+        return
     if single_file:
         out = out.repartition(1)
     out.write.mode("error").options(**CSV_WRITE_OPTIONS).option("compression", compression).csv(path)
 
 
+def _member_rows(member: tuple[str, int, int]) -> Iterator[pa.RecordBatch]:
+    """The rows of one part of a gzip file, without a header, as text."""
+    convert = csv.ConvertOptions(column_types=dict.fromkeys(CANONICAL_COLUMNS, pa.string()), null_values=[""], strings_can_be_null=True)
+    read = csv.ReadOptions(column_names=CANONICAL_COLUMNS, block_size=8 << 20, use_threads=False)
+    yield from csv.open_csv(open_member(member), read, csv.ParseOptions(newlines_in_values=True), convert)
+
+
 def read_canonical_text(spark: SparkSession, path: str) -> DataFrame:
-    """Canonical CSV read back with every field as text."""
+    """Canonical CSV read back with every field as text. Every task reads one part of a file
+    that :func:`write_canonical_csv` joined; other files are read whole."""
+    file = f"{mounted(spark, path)}/part-00000.csv.gz"
+    if os.path.isfile(file) and (found := members(file)):
+        return each_in_a_task(spark, found[1:], _member_rows, TEXT_SCHEMA)
     return spark.read.schema(TEXT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
