@@ -19,7 +19,7 @@ from claimlens.plans.normalize import FEED_TABLES, canonical_rows
 from claimlens.publish import Release, committed, published
 from claimlens.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA
 from claimlens.session import work_dir
-from claimlens.storage import stored
+from claimlens.storage import LONG_ROWS_CONF, settings, stored
 
 
 def input_digests(tables: dict[str, DataFrame]) -> DataFrame:
@@ -62,7 +62,8 @@ def _rebuilt(tables: dict[str, DataFrame], changed: DataFrame, release: Release)
     """Normalise the feeds of ``changed``, write their rows to ``release`` and describe them."""
     trace = FeedTrace({n: _feeds(t, changed) for n, t in tables.items()}, work_dir(changed.sparkSession, "rebuild_feeds"))
     rows = canonical_rows(trace.rows.filter("not sentinel"), keep=["feed"])
-    rows = release.write("canonical", rows.hint("rebalance", "feed"), ["feed"])
+    with settings(changed.sparkSession, LONG_ROWS_CONF):
+        rows = release.write("canonical", rows.hint("rebalance", "feed"), ["feed"])
     counts = rows.groupBy("feed").agg(F.count(F.lit(1)).alias("canonical_rows"), F.countDistinct("case_uuid").alias("cases"))
     counted = join_null_safe(changed.select("feed", "inputs"), counts, ["feed"]).fillna(0, ["canonical_rows", "cases"])
     return counted.withColumn("release", F.lit(release.name))

@@ -2,7 +2,10 @@
 read only the columns a job needs, and order-dependent work is partitioned."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimlens.functions.common import strip_space
+from claimlens.operators.lines import CELLS, cells_array, record_map
 from claimlens.plans import felony, national, records
 
 
@@ -62,3 +65,18 @@ def test_feed_repair_is_planned_once_per_kind_of_feed(spark, sf):
     plan = plan_of(normalize.repaired_records(staged, t["feed_specs"], t["feed_columns"]))
     # Planning every fill again for spilled cells and for rolled-up lines takes 28 windows.
     assert plan.count("Window [") <= 12
+
+
+def test_records_are_made_in_compiled_code(spark):
+    labels = ["a", None, "b", "a", *[None] * 8]
+    cells = spark.range(1, 2).select(*(F.when(F.col("id") > i - 3, F.concat(F.lit(f"{i}."), "id")).alias(c) for i, c in enumerate(CELLS)))
+    df = cells.select(record_map(F.array(*map(F.lit, labels)), cells_array()).alias("record"), cells_array().alias("cells"))
+    assert "lambda" not in plan_of(df)
+    assert df.first().record == {"a": "0.1", "b": "2.1"}
+
+
+def test_edges_lose_every_kind_of_white_space(spark):
+    text = "\u00a0\t\u2003 a \u3000b\u2028\r\n"
+    df = spark.createDataFrame([(text,), (" \u202f",), (None,)], "t string").select(strip_space("t").alias("t"))
+    assert "regexp" not in plan_of(df)
+    assert [r.t for r in df.collect()] == ["a \u3000b", "", None]
