@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimlens.operators.ordered import join_null_safe
 from claimlens.publish import Release, committed
 from claimlens.schema import CANONICAL_COLUMNS as CASE
-from claimlens.storage import stored
+from claimlens.storage import COMPACT_CONF, settings, stored
 
 
 def _parts(spark: SparkSession, out: str, name: str) -> DataFrame | None:
@@ -58,26 +58,40 @@ def apply_delivery(cases: DataFrame, out: str, delivered: date) -> None:
     Applying the latest delivery again changes nothing; one older than the latest is an error.
     """
     spark = cases.sparkSession
-    versions = _versions(spark, out)
-    new = cases.select(*CASE)
+    with settings(spark, COMPACT_CONF):
+        _apply(spark, cases.select(*CASE), out, delivered)
+
+
+def _current(started: DataFrame, ended: DataFrame) -> DataFrame:
+    """Versions that haven't ended: the case's id, its columns as ``old``, its state and ``started_in``.
+
+    The join is on the id alone, with the release as a further condition, so that the rows lie
+    where the join with a delivery needs them and are shuffled once.
+    """
+    ends = ended.select(F.col("case_uuid").alias("_id"), F.col("started_in").alias("_started_in"))
+    left = started.join(ends, F.col("case_uuid").eqNullSafe(F.col("_id")) & ~(F.col("started_in") != F.col("_started_in")), "left_anti")
+    return left.select(F.col("case_uuid").alias("old_id"), F.struct(*CASE).alias("old"), "state_name", "started_in")
+
+
+def _apply(spark: SparkSession, new: DataFrame, out: str, delivered: date) -> None:
+    started, ended = _parts(spark, out, "started"), _parts(spark, out, "ended")
     release = Release(spark, out)
-    if versions is None:
-        found = new.withColumn("_new", F.lit(True)).withColumns({"_ends": F.lit(False), "started_in": F.lit(None).cast("string")})
+    if started is None:
+        changes = new.withColumns({"_new": F.lit(True), "_ends": F.lit(False), "started_in": F.lit(None).cast("string")})
     else:
-        latest = versions.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+        days = started.select("valid_from").union(ended.select("valid_to"))
+        latest = days.agg(F.max("valid_from")).first()[0]
         if latest and delivered < latest:
             raise ValueError(f"delivery of {delivered} is older than the latest one, of {latest}")
-        current = versions.filter("valid_to is null").select(F.struct(*CASE).alias("old"), "started_in")
         states = F.broadcast(new.select("state_name").distinct().withColumn("_delivered", F.lit(True)))
-        current = current.withColumn("state_name", F.col("old.state_name"))
-        current = join_null_safe(current, states, ["state_name"]).drop("state_name")
-        both = new.select(F.struct(*CASE).alias("new")).join(current, F.col("new.case_uuid").eqNullSafe(F.col("old.case_uuid")), "full")
+        current = join_null_safe(_current(started, ended), states, ["state_name"]).drop("state_name")
+        both = new.select(F.struct(*CASE).alias("new")).join(current, F.col("new.case_uuid").eqNullSafe(F.col("old_id")), "full")
         here, there = F.col("new").isNotNull(), F.col("old").isNotNull()
         same = reduce(lambda a, b: a & b, (F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in CASE))
         changed = both.withColumns({"_new": here & ~(there & same), "_ends": there & F.when(here, ~same).otherwise(F.col("_delivered").isNotNull())})
         found = changed.select(*(F.when(here, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in CASE), "_new", "_ends", "started_in")
-    changes = stored(found.filter("_new or _ends"), "case_changes")
+        changes = stored(found.filter("_new or _ends"), "case_changes")
     release.write("started", changes.filter("_new").select(*CASE, F.lit(delivered).alias("valid_from"), F.lit(release.name).alias("started_in")))
     release.write("ended", changes.filter("_ends").select("case_uuid", "started_in", F.lit(delivered).alias("valid_to")))
-    if versions is None or not changes.isEmpty():
+    if started is None or not changes.isEmpty():
         release.commit()

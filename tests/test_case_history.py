@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimlens.plans import case_history
 from claimlens.publish import committed
 from claimlens.schema import CANONICAL_SCHEMA
+from claimlens.storage import settings
 
 
 def delivery(spark, *cases):
@@ -64,3 +65,14 @@ def test_an_unfinished_delivery_changes_nothing(spark, out):
     with pytest.raises(Exception, match="made-up failure"):
         case_history.apply_delivery(broken, out, date(2022, 1, 1))
     assert versions(spark, out) == [("a", "open", 2021, None)]
+
+
+def test_current_versions_are_shuffled_once(spark):
+    started = delivery(spark, ("a", "Ohio", "open", None), ("b", "Ohio", "open", None)).withColumn("started_in", F.lit("r1"))
+    ended = spark.createDataFrame([("a", "r1"), ("b", "r0")], "case_uuid string, started_in string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        new = started.select("case_uuid")
+        both = new.join(case_history._current(started, ended), F.col("case_uuid").eqNullSafe(F.col("old_id")), "full")
+        # One shuffle each for the delivery, the started and the ended versions.
+        assert both._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+        assert {(r.case_uuid, r.old_id) for r in both.collect()} == {("a", None), ("b", "b")}
