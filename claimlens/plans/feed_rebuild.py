@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,19 +22,32 @@ from claimlens.session import work_dir
 from claimlens.storage import LONG_ROWS_CONF, settings, stored
 
 
+def row_hash(table: DataFrame) -> Column:
+    """A hash over all columns of a row, in the order of their names."""
+    marked = []
+    for name in sorted(table.columns):
+        value = F.col(name)
+        # A hash passes over nulls, also those within lists, so lists are hashed as JSON and each
+        # value is followed by whether it is null: a shifted cell differs from one in its place.
+        nested = isinstance(table.schema[name].dataType, (T.ArrayType, T.MapType, T.StructType))
+        marked += [F.to_json(F.struct(value), {"ignoreNullFields": "false"}) if nested else value, value.isNull()]
+    return F.xxhash64(*marked)
+
+
 def input_digests(tables: dict[str, DataFrame]) -> DataFrame:
     """Per feed in export_lines: ``inputs``, a map of table name to a digest of the feed's rows in it.
 
-    A digest is the number of rows and two sums over their hashes, so the order of rows doesn't
+    A digest is the number of rows and the sums of both halves of their hashes, so the order of rows doesn't
     matter and repeated rows do. Tables without rows for the feed have no entry.
     """
 
     def digest(name: str) -> DataFrame:
         table = tables[name]
-        # As JSON, a null differs from an empty text and a shifted cell from one in its place.
-        row = F.to_json(F.struct(*sorted(table.columns)), {"ignoreNullFields": "false"})
-        sums = [F.sum(F.xxhash64(row, F.lit(k)).cast("decimal(38,0)")) for k in (1, 2)]
-        return table.groupBy("feed").agg(F.concat_ws(":", F.count(F.lit(1)), *sums).alias("digest")).select("feed", F.lit(name).alias("name"), "digest")
+        rows = table.select("feed", row_hash(table).alias("hash"))
+        # Sums of 32 signed bits each stay within 64 bits for billions of rows.
+        halves = [F.shiftright("hash", 32), F.shiftright(F.shiftleft("hash", 32), 32)]
+        digest = F.concat_ws(":", F.count(F.lit(1)), *map(F.sum, halves))
+        return rows.groupBy("feed").agg(digest.alias("digest")).select("feed", F.lit(name).alias("name"), "digest")
 
     found = reduce(DataFrame.unionByName, map(digest, FEED_TABLES))
     inputs = found.groupBy("feed").agg(F.map_from_entries(F.collect_list(F.struct("name", "digest"))).alias("inputs"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from small_feeds import write_feeds
 
-from claimlens.plans.feed_rebuild import published_feeds, rebuild_feeds
+from claimlens.plans.feed_rebuild import published_feeds, rebuild_feeds, row_hash
 from claimlens.plans.normalize import FEED_TABLES
 from claimlens.publish import committed
 from claimlens.tables import read_table
@@ -51,3 +51,12 @@ def test_only_changed_feeds_are_rebuilt(spark, tables, tmp_path):
     fewer = tables | {"export_lines": tables["export_lines"].filter("feed <> 'lists'")}
     assert set(done(rebuild_feeds(fewer, out))) == {"cases", "sheets", "unknown"}
     assert {r.feed for r in published_feeds(spark, out).select("feed").distinct().collect()} == {"cases", "sheets"}
+
+
+def test_rows_that_differ_in_nulls_or_places_have_other_hashes(spark):
+    rows = [("a", None, ["x"]), (None, "a", ["x"]), ("a", "", ["x"]), ("a", None, ["x", None]), ("a", None, []), ("a", None, None)]
+    table = spark.createDataFrame(rows, "c01 string, c02 string, labels array<string>")
+    found = [r.h for r in table.select(row_hash(table).alias("h")).collect()]
+    assert len(set(found)) == len(rows)
+    reordered = table.select("labels", "c02", "c01")
+    assert sorted(found) == sorted(r.h for r in reordered.select(row_hash(reordered).alias("h")).collect())

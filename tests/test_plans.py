@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.functions.common import strip_space
-from claimlens.operators.lines import CELLS, cells_array, record_map
+from claimlens.operators.lines import CELLS, cells_array, header_lines, record_map
 from claimlens.plans import felony, national, records
 
 
@@ -75,6 +75,18 @@ def test_records_are_made_in_compiled_code(spark):
     assert df.first().record == {"a": "0.1", "b": "2.1"}
 
 
+def test_the_width_of_a_header_changes_no_record(spark):
+    labels = [["a", "b", *[None] * 10], ["a", None, "b", *[None] * 9], ["a", "a", "b", *[None] * 9], list("abcdefghijkl")]
+    rows = [(f"f{n}", None, 1, "x", *header) for n, header in enumerate(labels)]
+    lines = spark.createDataFrame(rows, f"src_file string, src_sheet string, src_row long, feed string, {', '.join(f'{c} string' for c in CELLS)}")
+    specs = spark.createDataFrame([("x", "a", 0)], "feed string, header_marker string, preamble_lines int")
+    headers = header_lines(lines, specs)
+    assert {r.src_file: r.header_width for r in headers.collect()} == {"f0": 2, "f1": None, "f2": None, "f3": 12}
+    cells = F.array(*(F.lit(None if i == 1 else str(i)) for i in range(12)))
+    both = headers.select(record_map(F.col("header_cells"), cells, F.col("header_width")).alias("a"), record_map(F.col("header_cells"), cells).alias("b"))
+    assert all(r.a == r.b for r in both.collect())
+
+
 def test_edges_lose_every_kind_of_white_space(spark):
     text = "\u00a0\t\u2003 a \u3000b\u2028\r\n"
     df = spark.createDataFrame([(text,), (" \u202f",), (None,)], "t string").select(strip_space("t").alias("t"))
